@@ -73,3 +73,46 @@ def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.association_rules(StoreTables(spark, folder).order_lines)
+
+
+def _segments(t: StoreTables) -> DataFrame:
+    from tijara.operators import segments
+    return segments.customer_segments(t.order_lines, t.products, t.customers)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _segments(StoreTables(spark, folder))
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from tijara.operators import segments
+    return segments.segment_summary(_segments(StoreTables(spark, folder)))
+
+
+def _vip_offers(t: StoreTables, segs: DataFrame) -> DataFrame:
+    from tijara.operators import kpis
+    top = kpis.recent_top_products(t.order_lines, t.products, limit=5)
+    return actions.vip_offers(segs, top)
+
+
+def vip_offers(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return _vip_offers(t, _segments(t))
+
+
+def best_send_time(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return actions.best_send_time(t.order_lines, _segments(t))
+
+
+def smart_action_list(spark: SparkSession, folder: str) -> DataFrame:
+    from tijara.operators import campaigns
+    t = StoreTables(spark, folder)
+    segs = _segments(t)
+    return actions.smart_action_list(
+        inventory.restock_alerts(t.products, t.order_lines),
+        actions.winback_actions(t.order_lines, t.customers, t.products),
+        _vip_offers(t, segs),
+        actions.abandoned_cart_actions(t.carts, t.products, t.customers),
+        campaigns.campaign_action_summary(t.campaigns),
+        actions.best_send_time(t.order_lines, segs))
