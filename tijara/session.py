@@ -46,3 +46,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
     return value.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Grouped pandas fits and per-partition decoders run functions of this
+    package on executors.  When the package is not installed there, it is
+    zipped once per application and added with ``addPyFile``, which Spark
+    distributes to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tijara-")
+    archive = os.path.join(folder, "tijara.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
