@@ -124,3 +124,7 @@ def restock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{sinks.output_root(spark)}/actions/restock"
     alerts.withColumn("category", F.lit("Inventory")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*alerts.columns)
+
+
+def status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.status_variants(StoreTables(spark, folder).order_lines)
