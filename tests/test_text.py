@@ -60,20 +60,21 @@ def test_splitter_overlap():
         assert a.split()[-1] in b.split() or a.split()[-2] in b.split()
 
 
-def test_search_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("threshold", [0.2, 0.4, 0.6])
+def test_search_matches_brute_force(spark, sf001, threshold):
     kn = spark.read.parquet(f"{sf001}/knowledge.parquet")
     qs = spark.read.parquet(f"{sf001}/questions.parquet")
     chunks = retrieval.embed_chunks(retrieval.chunk_knowledge(kn))
     qv = retrieval.embed_questions(qs, chunks)
     got = {(r.question_id, r.rank): (r.doc_id, r.chunk_no, r.similarity)
-           for r in retrieval.nearest_chunks(chunks, qv, 3, 0.2).collect()}
+           for r in retrieval.nearest_chunks(chunks, qv, 3, threshold).collect()}
     top1 = {r.question_id: (r.doc_id, r.chunk_no) for r in retrieval.nearest_chunks(chunks, qv, 1, None).collect()}
     c = [(r.doc_id, r.chunk_no, np.array(r.embedding, dtype=float)) for r in chunks.collect()]
     for q in qv.collect():
         v = np.array(q.embedding, dtype=float)
         scored = sorted(((1.0 / (1.0 + float(((v - e) ** 2).sum())), d, n) for d, n, e in c),
                         key=lambda s: (-s[0], s[1], s[2]))
-        kept = [s for s in scored if s[0] >= 0.2][:3]
+        kept = [s for s in scored if s[0] >= threshold][:3]
         for rank, (sim, d, n) in enumerate(kept, start=1):
             assert got[(q.question_id, rank)][:2] == (d, n)
             assert got[(q.question_id, rank)][2] == pytest.approx(sim, abs=1e-5)

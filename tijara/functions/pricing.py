@@ -33,6 +33,15 @@ def product_dims(products: DataFrame) -> DataFrame:
             .select("store_id", "product_id", *[F.col(f"_best.{c}").alias(c) for c in cols]))
 
 
+def product_prices(products: DataFrame) -> DataFrame:
+    """(store_id, product_id, selling_price): the largest price among repeated rows.
+
+    This is the selling_price of ``product_dims``'s row, computed with a plain
+    ``max`` so the scan reads three columns and the aggregate stays hashed.
+    """
+    return products.groupBy("store_id", "product_id").agg(F.max("selling_price").alias("selling_price"))
+
+
 def customer_dims(customers: DataFrame) -> DataFrame:
     """One row per (store_id, customer_id) with the largest name and city."""
     return (customers.groupBy("store_id", "customer_id")
@@ -49,18 +58,22 @@ def priced_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines plus ``value`` (exact decimal, unrounded) for every line.
 
     The per-store flag has one row per store, a size bounded by the number of
-    tenants, so it is broadcast.  Catalogue prices are only joined for the
-    stores that lack totals; Spark broadcasts that side when its estimated size
-    is under the broadcast threshold and sort-merges it otherwise.
+    tenants, so it is broadcast.  Lines of stores that carry totals need no
+    catalogue at all; only the lines of stores without totals are joined to
+    catalogue prices (broadcast when the price table is small, else a
+    sort-merge join of just those lines), so the bulk of the lines is never
+    shuffled for pricing.
     """
-    flags = store_price_flags(order_lines)
-    fallback = (product_dims(products).select("store_id", "product_id", "selling_price")
-                .join(F.broadcast(flags.where(~F.col("store_has_price"))), "store_id", "left_semi"))
-    priced = (order_lines.join(F.broadcast(flags), "store_id", "left")
-              .join(fallback, ["store_id", "product_id"], "left"))
+    flags = F.broadcast(store_price_flags(order_lines))
+    tagged = order_lines.join(flags, "store_id", "left").withColumn(
+        "store_has_price", F.coalesce(F.col("store_has_price"), F.lit(False)))
+    stored = (tagged.where(F.col("store_has_price"))
+              .withColumn("value", F.col("total_price").cast(EXACT_VALUE)))
     exact = F.col("quantity").cast("decimal(18,3)") * F.coalesce(F.col("selling_price"), F.lit(0).cast(MONEY))
-    value = F.when(F.col("store_has_price"), F.col("total_price").cast(EXACT_VALUE)).otherwise(exact.cast(EXACT_VALUE))
-    return priced.withColumn("value", value).drop("selling_price", "store_has_price")
+    listed = (tagged.where(~F.col("store_has_price"))
+              .join(product_prices(products), ["store_id", "product_id"], "left")
+              .withColumn("value", exact.cast(EXACT_VALUE)).drop("selling_price"))
+    return stored.unionByName(listed).drop("store_has_price")
 
 
 def priced_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tijara.functions.common import (
     MONEY, in_date_range, is_cancelled, is_completed, money, round_half_even,
 )
 from tijara.functions.pricing import (
-    PRICED_LINES_CTE, customer_dims, priced_lines, product_dims,
+    PRICED_LINES_CTE, customer_dims, priced_lines, product_dims, product_prices,
 )
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -312,7 +312,7 @@ def top_product_list_revenue(order_lines: DataFrame, products: DataFrame, top: i
     units = completed_units_by_product(order_lines)
     w = Window.partitionBy("store_id").orderBy(F.desc("units"), F.asc("product_id"))
     ranked = units.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    prices = product_dims(products).select("store_id", "product_id", "selling_price")
+    prices = product_prices(products)
     value = F.coalesce(round_half_even(F.col("units") * F.col("selling_price").cast("double"), 2),
                        F.lit(0.0))
     return (ranked.join(prices, ["store_id", "product_id"], "left")

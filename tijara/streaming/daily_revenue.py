@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tijara.functions.common import EXACT_VALUE, MONEY, is_completed, money
-from tijara.functions.pricing import product_dims
+from tijara.functions.pricing import product_prices
 from tijara.sources.tables import SCHEMAS
 
 
 def start_daily_revenue(spark: SparkSession, source: str, products: DataFrame, target: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     lines = spark.readStream.schema(SCHEMAS["order_lines"]).parquet(source)
-    prices = product_dims(products).select("store_id", "product_id", "selling_price")
+    prices = product_prices(products)
     done = is_completed()
     fallback = F.col("quantity").cast("decimal(18,3)") * F.coalesce(F.col("selling_price"), F.lit(0).cast(MONEY))
     agg = (lines.join(prices, ["store_id", "product_id"], "left")
