@@ -12,7 +12,8 @@ cannot do:
   extensions whose basket count reaches the threshold.
 
 Only items and itemsets that are frequent are ever extended, so the work per
-basket is bounded by its frequent items and ``max_size``.  Rules split each
+basket is bounded by its frequent items and ``max_size``.  Levels are
+checkpointed to the shared checkpoint folder as they are found.  Rules split each
 itemset into antecedent and consequent with a bit-mask explode and look up
 both supports with equi-joins on (store_id, items).
 """
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tijara.functions.common import is_completed, round_half_even
+from tijara.session import materialize
 
 DEFAULT_MIN_SUPPORT = 0.01
 DEFAULT_MAX_SIZE = 4
@@ -50,37 +52,50 @@ def basket_items(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items, stores
 
 
-def frequent_itemsets(order_lines: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
-                      max_size: int = DEFAULT_MAX_SIZE) -> DataFrame:
-    """Itemsets of 1..max_size products in at least ``min_support`` of a store's baskets."""
+def _mine(order_lines: DataFrame, min_support: float, max_size: int) -> tuple[DataFrame, DataFrame]:
+    """Frequent itemsets (store_id, items, baskets) and the mined stores (store_id, n).
+
+    Each level is checkpointed before the next one is built, so level k is
+    computed once instead of being recomputed inside every later level, and
+    mining stops at the first level that finds nothing.
+    """
     items, stores = basket_items(order_lines)
     # One row per qualifying store: bounded by the number of stores.
-    stores = F.broadcast(stores)
-    items = items.join(stores, "store_id", "left_semi")
+    stores = materialize(stores)
+    items = items.join(F.broadcast(stores), "store_id", "left_semi")
 
     def keep_frequent(counted: DataFrame) -> DataFrame:
-        return (counted.join(stores, "store_id")
+        return (counted.join(F.broadcast(stores), "store_id")
                 .where(F.col("baskets") / F.col("n") >= F.lit(min_support))
                 .select("store_id", "items", "baskets"))
 
-    level = keep_frequent(items.groupBy("store_id", F.array("item").alias("items"))
-                          .agg(F.count(F.lit(1)).alias("baskets")))
+    level = materialize(keep_frequent(items.groupBy("store_id", F.array("item").alias("items"))
+                                      .agg(F.count(F.lit(1)).alias("baskets"))))
     found = [level]
     frequent_items = level.select("store_id", F.col("items")[0].alias("item"))
-    basket_frequent = items.join(frequent_items, ["store_id", "item"], "left_semi")
+    basket_frequent = materialize(items.join(frequent_items, ["store_id", "item"], "left_semi"))
     occurrences = basket_frequent.select("store_id", "order_id", F.array("item").alias("items"))
     for _ in range(2, max_size + 1):
         ext = (occurrences.alias("o").join(basket_frequent.alias("b"), ["store_id", "order_id"])
                .where(F.col("b.item") > F.element_at(F.col("o.items"), -1))
                .select("store_id", "order_id",
                        F.concat(F.col("o.items"), F.array(F.col("b.item"))).alias("items")))
-        level = keep_frequent(ext.groupBy("store_id", "items").agg(F.count(F.lit(1)).alias("baskets")))
+        level = materialize(keep_frequent(ext.groupBy("store_id", "items").agg(F.count(F.lit(1)).alias("baskets"))))
+        if level.isEmpty():
+            break
         found.append(level)
-        occurrences = ext.join(level.select("store_id", "items"), ["store_id", "items"], "left_semi")
+        occurrences = materialize(ext.join(level.select("store_id", "items"), ["store_id", "items"], "left_semi"))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return (out.join(stores, "store_id")
+    return out, stores
+
+
+def frequent_itemsets(order_lines: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
+                      max_size: int = DEFAULT_MAX_SIZE) -> DataFrame:
+    """Itemsets of 1..max_size products in at least ``min_support`` of a store's baskets."""
+    itemsets, stores = _mine(order_lines, min_support, max_size)
+    return (itemsets.join(F.broadcast(stores), "store_id")
             .select("store_id", "items", "baskets",
                     round_half_even(F.col("baskets") / F.col("n"), 3).alias("support")))
 
@@ -89,8 +104,7 @@ def association_rules(order_lines: DataFrame, min_support: float = DEFAULT_MIN_S
                       max_size: int = DEFAULT_MAX_SIZE,
                       min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
     """Rules A -> C for every split of a frequent itemset, consequents of any size."""
-    itemsets = frequent_itemsets(order_lines, min_support, max_size)
-    _, stores = basket_items(order_lines)
+    itemsets, stores = _mine(order_lines, min_support, max_size)
     multi = itemsets.where(F.size("items") >= 2)
     masks = F.sequence(F.lit(1), (F.pow(F.lit(2), F.size("items")) - 2).cast("int"))
     split = multi.select("store_id", "items", "baskets", F.explode(masks).alias("mask"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tijara.functions.common import round_half_even
 from tijara.operators.customers import customer_features
+from tijara.session import materialize
 
 SEGMENT_FEATURES = ("total_spent", "order_count", "avg_order_value", "days_since_last")
 SEGMENT_NAMES = ("VIP", "Regular", "Dormant")
@@ -80,10 +81,10 @@ def _update(assigned: DataFrame, centres: DataFrame) -> DataFrame:
 
 def kmeans_segments(points: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Cluster number per customer from Lloyd iterations run for all stores at once."""
-    points = points.checkpoint()
-    centres = _initial_centroids(points).checkpoint()
+    points = materialize(points)
+    centres = materialize(_initial_centroids(points))
     for _ in range(max_iterations):
-        step = _update(_assign(points, centres), centres).checkpoint()
+        step = materialize(_update(_assign(points, centres), centres))
         shift = step.select(F.max(F.greatest(*[_dist2(F.col("new_centres")[j], F.col("centres")[j])
                                                for j in range(K)])).alias("s")).first()["s"]
         centres = step.select("store_id", F.col("new_centres").alias("centres"))

@@ -77,3 +77,14 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Reliable checkpoint of ``df`` (to the shared checkpoint folder), with fresh column ids.
+
+    Checkpointing cuts the lineage of iterative jobs.  Renaming every column
+    to itself gives the result new attribute ids, so it can be joined with
+    other frames derived from the same source without ambiguous references.
+    """
+    done = df.checkpoint(eager=True)
+    return done.select(*[done[c].alias(c) for c in done.columns])
