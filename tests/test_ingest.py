@@ -77,3 +77,28 @@ def test_workbook_reader(spark):
     _xlsx(os.path.join(folder, "up.xlsx"), ["id", "name", "day", "Smith, Al"], sheet, styles)
     rows = {r.line_no: r.line for r in workbooks.read_workbooks(spark, folder).collect()}
     assert rows == {1: "id,name,day", 2: '7,"Smith, Al",2023-03-15', 3: "2.5,,x"}
+
+
+def test_read_upload_files_round_trip(spark):
+    from tijara.sources import uploads
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up upload files: a CSV with a byte-order mark and quoted commas, and a text file.
+    with open(os.path.join(folder, "2025-01-02_orders_1.csv"), "w", encoding="utf-8") as f:
+        f.write('\ufefforder_id,Customer ID,status\r\n1,7,"completed, late"\r\n2,8,cancelled\r\n')
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as f:
+        f.write("id,name\n")
+    lines = uploads.read_upload_files(spark, folder)
+    got = {(os.path.basename(r.file_path), r.line_no): r.line for r in lines.collect()}
+    assert got[("2025-01-02_orders_1.csv", 1)] == "\ufefforder_id,Customer ID,status"
+    assert got[("2025-01-02_orders_1.csv", 3)] == "2,8,cancelled"
+    assert ("2025-01-02_orders_1.csv", 4) not in got
+    cells = {(r.line_no, r.position): r.value for r in uploads.parse_upload_files(lines).collect()}
+    assert cells[(2, 3)] == "completed, late"
+
+
+def test_aliases_and_store_load(spark, sf001):
+    from tijara.sources import tables
+    df = spark.createDataFrame([(1, "s", "Cable", 20.0)], "product_id long, store_id string, name string, price double")
+    assert tables.resolve_aliases(df, "products").columns == ["product_id", "store_id", "product_name", "selling_price"]
+    one = tables.load_store(spark, sf001, "st000-00001", ("order_lines", "customers"))
+    assert {r.store_id for r in one["order_lines"].select("store_id").distinct().collect()} == {"st000-00001"}

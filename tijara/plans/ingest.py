@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tijara.operators import upload_cleaning as uc
 from tijara.sources import sinks, uploads
+from tijara.session import materialize
 from tijara.sources.tables import STORE_TABLES, StoreTables, read_table
 
 UPLOAD_KINDS = ("orders", "customers", "products", "campaigns", "carts")
@@ -29,9 +30,10 @@ def ingest_uploads(upload_lines: DataFrame, header_aliases: DataFrame, warehouse
     """Clean and save all uploads under ``warehouse``; return a per-file manifest."""
     detected = uploads.detect_table_type(upload_lines, header_aliases)
     checks = uploads.validate_required(upload_lines, header_aliases)
+    catalog = materialize(uc.file_catalog(upload_lines, header_aliases))
     saved = None
     for kind in UPLOAD_KINDS:
-        rows = uc.clean_uploads(upload_lines, header_aliases, kind)
+        rows = uc.clean_uploads(upload_lines, header_aliases, kind, catalog=catalog)
         if kind == "orders":
             rows = rows.withColumn("uploaded_at", uploaded_at(F.col("file_path")))
         table = sinks.STORED_NAME[kind]

@@ -105,3 +105,29 @@ class StoreTables:
     @cached_property
     def grade_bands(self) -> DataFrame:
         return self._read("grade_bands")
+
+
+def load_store(spark: SparkSession, folder: str, store_id: str,
+               tables: tuple[str, ...] = STORE_TABLES) -> dict[str, DataFrame]:
+    """The tables of one store.  The store filter is pushed into each scan, and
+    prunes whole partitions when a table is partitioned by ``store_id``."""
+    from pyspark.sql import functions as F
+    return {name: read_table(spark, folder, name).where(F.col("store_id") == store_id) for name in tables}
+
+
+# Short column names that stores use for canonical columns, per table.
+COLUMN_ALIASES = {
+    "products": {"name": "product_name", "price": "selling_price", "stock": "stock_quantity"},
+    "customers": {"name": "customer_name"},
+    "campaigns": {"name": "campaign_name"},
+}
+
+
+def resolve_aliases(df: DataFrame, table: str) -> DataFrame:
+    """Rename alias columns (such as ``price``) to their canonical names, once at load.
+
+    A canonical column that is already present wins over its alias.
+    """
+    renames = {a: c for a, c in COLUMN_ALIASES.get(table, {}).items()
+               if a in df.columns and c not in df.columns}
+    return df.withColumnsRenamed(renames) if renames else df
