@@ -36,3 +36,21 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, job, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, path), path, sql)
+
+
+def test_date_bounds(spark, odd):
+    """Inclusive bounds; lines without a date fall outside; stores without lines in range keep a 0."""
+    from tijara.sources.tables import StoreTables
+    t = StoreTables(spark, odd)
+    df = kpis.total_revenue(t.order_lines, t.products, start_date="2024-01-01", end_date="2024-06-30")
+    sql = kpis.TOTAL_REVENUE_SQL.replace(
+        "CASE WHEN status IN ('completed', 'delivered') THEN value END",
+        "CASE WHEN status IN ('completed', 'delivered') AND order_date BETWEEN DATE '2024-01-01' "
+        "AND DATE '2024-06-30' THEN value END")
+    assert sql != kpis.TOTAL_REVENUE_SQL
+    assert_matches_sql(df, odd, sql)
+    rates = kpis.cancellation_rate(t.order_lines, start_date="2025-01-01")
+    sql = """SELECT store_id, round_even(COALESCE(100.0 * count(*) FILTER (WHERE status = 'cancelled'
+             AND order_date >= DATE '2025-01-01') / nullif(count(*) FILTER (WHERE order_date >= DATE '2025-01-01'), 0), 0), 2)
+             AS rate FROM order_lines GROUP BY store_id"""
+    assert_matches_sql(rates, odd, sql)

@@ -52,7 +52,12 @@ def _as_date(value) -> Column | None:
 
 
 def in_date_range(date_col: str | Column, start_date=None, end_date=None) -> Column:
-    """Inclusive optional bounds; with any bound a null date is outside."""
+    """Inclusive optional bounds; with any bound a null date is outside.
+
+    The condition is a plain comparison (null for a null date), so inside
+    ``where`` it reaches the Parquet scan as pushed filters, and inside
+    ``when``/``count_if`` a null counts as outside.
+    """
     col = F.col(date_col) if isinstance(date_col, str) else date_col
     cond = F.lit(True)
     start, end = _as_date(start_date), _as_date(end_date)
@@ -60,9 +65,7 @@ def in_date_range(date_col: str | Column, start_date=None, end_date=None) -> Col
         cond = cond & (col >= start)
     if end is not None:
         cond = cond & (col <= end)
-    if start is None and end is None:
-        return cond
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def date_filter(df: DataFrame, date_col: str, start_date=None, end_date=None) -> DataFrame:

@@ -28,7 +28,7 @@ SEGMENT_FEATURES = ("total_spent", "order_count", "avg_order_value", "days_since
 SEGMENT_NAMES = ("VIP", "Regular", "Dormant")
 K = 3
 MAX_ITERATIONS = 20
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 
 
 def _dist2(point: Column, centre: Column) -> Column:
