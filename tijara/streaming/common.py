@@ -10,14 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tijara.session import checkpoint_root
 
 
+# Bumped whenever a stream's output changes shape or meaning, so a new version
+# never resumes from the state or output of an older one.
+STATE_VERSION = 1
+
+
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
-    """A folder for one stream's checkpoint, keyed by job name and source path.
+    """A folder for one stream's checkpoint, keyed by job name, version and source path.
 
     The same job over another source gets another folder, so progress of one
     source never mixes with another's.
     """
     tag = f"{zlib.crc32(source.encode('utf-8')):08x}"
-    return f"{checkpoint_root(spark)}/streams/{name}-{tag}"
+    return f"{checkpoint_root(spark)}/streams/{name}-v{STATE_VERSION}-{tag}"
 
 
 def run_available(query: StreamingQuery) -> None:
