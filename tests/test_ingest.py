@@ -102,3 +102,23 @@ def test_aliases_and_store_load(spark, sf001):
     assert tables.resolve_aliases(df, "products").columns == ["product_id", "store_id", "product_name", "selling_price"]
     one = tables.load_store(spark, sf001, "st000-00001", ("order_lines", "customers"))
     assert {r.store_id for r in one["order_lines"].select("store_id").distinct().collect()} == {"st000-00001"}
+
+
+def test_orders_without_prices_use_the_batch_catalogue(spark):
+    # Made-up upload batch: an orders file without a price column and a products file.
+    rows = [("uploads/s7/2025-01-02_orders_1.csv", 1, "order_id,customer_id,product_id,quantity,order_date,status"),
+            ("uploads/s7/2025-01-02_orders_1.csv", 2, "1,5,10,2,2025-01-01,completed"),
+            ("uploads/s7/2025-01-02_orders_1.csv", 3, "2,5,11,1,2025-01-01,completed"),
+            ("uploads/s7/2025-01-02_products_1.csv", 1, "product_id,product_name,selling_price"),
+            ("uploads/s7/2025-01-02_products_1.csv", 2, "10,Lamp,12.50")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    aliases = spark.createDataFrame(
+        [(c, t, c) for t, cols in (("orders", ("order_id", "customer_id", "product_id", "quantity", "order_date",
+                                                "status", "total_price")),
+                                   ("products", ("product_id", "product_name", "selling_price"))) for c in cols],
+        "alias string, table_name string, column_name string")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    manifest = {r.file_path: r for r in ingest.ingest_uploads(lines, aliases, out).collect()}
+    assert all(m.success for m in manifest.values())
+    got = {r.order_id: r.total_price for r in spark.read.parquet(f"{out}/order_lines").collect()}
+    assert float(got[1]) == 25.0 and got[2] is None

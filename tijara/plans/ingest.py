@@ -3,8 +3,9 @@
 ``ingest_uploads`` reads every uploaded file, classifies and maps it, cleans
 each table kind with the upload recipe, validates the required columns and
 replaces (or appends) the affected stores' rows of each store table.  Files
-of one kind in a batch are unioned, not written over one another.  The
-result is a manifest with one row per file.
+of one kind in a batch are unioned, not written over one another; orders
+files without a price column are priced from the batch's products files.
+The result is a manifest with one row per file.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tijara.functions.common import MONEY
+from tijara.functions.pricing import product_prices
 from tijara.operators import upload_cleaning as uc
 from tijara.sources import sinks, uploads
 from tijara.session import materialize
@@ -25,17 +28,36 @@ def uploaded_at(path) -> F.Column:
     return F.to_timestamp(F.regexp_extract(path, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})_[^/]*$", 1), "yyyy-MM-dd")
 
 
+def price_from_batch(orders: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fill total_price of orders files that have no price column from the batch's catalogue.
+
+    An orders file whose header maps no total_price gets quantity x the
+    selling price of the same store's products uploaded in the batch (the
+    largest among repeated product ids); without such a price it stays null.
+    Files that carry total_price keep their values, nulls included.
+    """
+    has_total = (catalog.where(F.col("table_name") == "orders")
+                 .select("file_path", F.map_contains_key("mapping", "total_price").alias("has_total")))
+    prices = product_prices(products.select("store_id", "product_id", "selling_price"))
+    derived = (F.col("quantity").cast("decimal(18,3)") * F.col("selling_price")).cast(MONEY)
+    return (orders.join(has_total, "file_path", "left").join(prices, ["store_id", "product_id"], "left")
+            .withColumn("total_price", F.when(F.coalesce(F.col("has_total"), F.lit(True)), F.col("total_price"))
+                        .otherwise(derived))
+            .drop("has_total", "selling_price"))
+
+
 def ingest_uploads(upload_lines: DataFrame, header_aliases: DataFrame, warehouse: str,
                    mode: str = "replace") -> DataFrame:
     """Clean and save all uploads under ``warehouse``; return a per-file manifest."""
     detected = uploads.detect_table_type(upload_lines, header_aliases)
     checks = uploads.validate_required(upload_lines, header_aliases)
     catalog = materialize(uc.file_catalog(upload_lines, header_aliases))
+    cleaned = {kind: uc.clean_uploads(upload_lines, header_aliases, kind, catalog=catalog) for kind in UPLOAD_KINDS}
+    cleaned["orders"] = (price_from_batch(cleaned["orders"], cleaned["products"], catalog)
+                         .withColumn("uploaded_at", uploaded_at(F.col("file_path"))))
     saved = None
     for kind in UPLOAD_KINDS:
-        rows = uc.clean_uploads(upload_lines, header_aliases, kind, catalog=catalog)
-        if kind == "orders":
-            rows = rows.withColumn("uploaded_at", uploaded_at(F.col("file_path")))
+        rows = cleaned[kind]
         table = sinks.STORED_NAME[kind]
         sinks.save_store_table(rows.drop("file_path", "line_no"), f"{warehouse}/{table}", kind, mode)
         counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_saved"))
