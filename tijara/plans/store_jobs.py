@@ -128,3 +128,8 @@ def restock_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_variants(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.status_variants(StoreTables(spark, folder).order_lines)
+
+
+def late_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return profiles.late_upload_lines(t.order_lines, t.products)
