@@ -28,6 +28,17 @@ def _ratio(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def filter_by_period(order_lines: DataFrame, campaigns_df: DataFrame, start_date, end_date):
+    """Order lines dated inside [start_date, end_date], and the campaigns wholly inside it.
+
+    A campaign that merely overlaps the period is left out; one without an
+    end date is never wholly inside.
+    """
+    s, e = F.to_date(F.lit(str(start_date))), F.to_date(F.lit(str(end_date)))
+    return (order_lines.where(in_date_range("order_date", start_date, end_date)),
+            campaigns_df.where((F.col("start_date") >= s) & (F.col("end_date") <= e)))
+
+
 def period_metrics(order_lines: DataFrame, products: DataFrame, customers_df: DataFrame,
                    start_date, end_date) -> DataFrame:
     """Core metrics over [start_date, end_date], counting completed lines as orders.
