@@ -10,8 +10,8 @@ store is fitted in the same pass and no store's customers ever sit in one
 task: the centroids (three per store, so bounded by the number of stores)
 are broadcast, each customer computes its three distances and picks the
 nearest, and a grouped average per (store, cluster) gives the next centroids.
-Initial centroids are per-store feature quantiles (1/6, 1/2, 5/6), which are
-deterministic.  Points are checkpointed once and centroids every iteration, so
+Initial centroids are the mean points of each store's spend tertiles, which
+are deterministic.  Points are checkpointed once and centroids every iteration, so
 the loop keeps a short lineage and survives lost executors.
 """
 
@@ -27,7 +27,7 @@ from tijara.session import materialize
 SEGMENT_FEATURES = ("total_spent", "order_count", "avg_order_value", "days_since_last")
 SEGMENT_NAMES = ("VIP", "Regular", "Dormant")
 K = 3
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 40
 TOLERANCE = 1e-4
 
 
@@ -51,12 +51,31 @@ def standardised_features(features: DataFrame) -> DataFrame:
 
 
 def _initial_centroids(points: DataFrame) -> DataFrame:
-    """Per store, centroid j is the vector of feature quantiles at (2j+1)/(2K)."""
+    """Per store, the mean point of each spend tertile, ordered from low to high spend.
+
+    Cut points are approximate per-store quantiles of standardised spend; a
+    tertile left empty by ties starts at the vector of feature quantiles at
+    (2j+1)/(2K).  Both are deterministic and need no pass over a single store
+    in one task.
+    """
     probs = [(2 * j + 1) / (2 * K) for j in range(K)]
-    q = points.groupBy("store_id").agg(*[
-        F.percentile_approx(F.col("z")[i], probs, 10000).alias(f"q{i}") for i in range(len(SEGMENT_FEATURES))])
-    return q.select("store_id", F.array(*[
-        F.array(*[F.col(f"q{i}")[j] for i in range(len(SEGMENT_FEATURES))]) for j in range(K)]).alias("centres"))
+    cuts = [(j + 1) / K for j in range(K - 1)]
+    stats = points.groupBy("store_id").agg(
+        F.percentile_approx(F.col("z")[0], cuts, 10000).alias("cuts"),
+        *[F.percentile_approx(F.col("z")[i], probs, 10000).alias(f"q{i}") for i in range(len(SEGMENT_FEATURES))])
+    tertile = F.lit(0)
+    for j in range(K - 1):
+        tertile = tertile + (F.col("z")[0] > F.col("cuts")[j]).cast("int")
+    means = (points.join(F.broadcast(stats.select("store_id", "cuts")), "store_id")
+             .groupBy("store_id", tertile.alias("t"))
+             .agg(*[F.avg(F.col("z")[i]).alias(f"m{i}") for i in range(len(SEGMENT_FEATURES))])
+             .groupBy("store_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct(
+                 "t", F.array(*[F.col(f"m{i}") for i in range(len(SEGMENT_FEATURES))])))).alias("means")))
+    fallback = [F.array(*[F.col(f"q{i}")[j] for i in range(len(SEGMENT_FEATURES))]) for j in range(K)]
+    return (stats.join(means, "store_id", "left")
+            .select("store_id", F.array(*[F.coalesce(F.col("means")[j], fallback[j]) for j in range(K)])
+                    .alias("centres")))
 
 
 def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
