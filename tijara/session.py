@@ -44,7 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            value = None
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
     return value.rstrip("/")
@@ -65,7 +68,10 @@ def ship_package(spark: SparkSession) -> None:
     import tempfile
     import zipfile
 
-    app = spark.sparkContext.applicationId
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        app = spark.conf.get("spark.app.id", "connect")
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
@@ -77,7 +83,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(archive)
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) take code as artifacts.
+        spark.addArtifacts(archive, pyfile=True)
     _SHIPPED.add(app)
 
 
