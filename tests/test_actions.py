@@ -46,3 +46,21 @@ def test_export_payloads_are_json(spark, sf001):
         doc = json.loads(r.payload)
         assert doc["store_id"] == r.store_id
         assert r.action_key.startswith(r.kind + ":" + r.store_id)
+
+
+def test_payload_and_alert_tables_are_written(spark, sf001):
+    import os
+
+    from tijara.plans import store_jobs
+    from tijara.sources import sinks
+
+    root = sinks.output_root(spark)
+    payloads = action_jobs.export_action_payloads(spark, sf001)
+    stores = {r.store_id for r in payloads.select("store_id").distinct().collect()}
+    local = root.replace("file:", "")
+    written = {d.split("=", 1)[1] for d in os.listdir(f"{local}/action_payloads") if d.startswith("store_id=")}
+    assert written == stores
+    alerts = store_jobs.restock_alerts(spark, sf001).collect()
+    saved = spark.read.parquet(f"{root}/actions/restock").collect()
+    assert sorted(r.store_id for r in alerts) == sorted(r.store_id for r in saved)
+    assert {r.category for r in saved} == {"Inventory"}
