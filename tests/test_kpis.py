@@ -54,3 +54,18 @@ def test_date_bounds(spark, odd):
              AND order_date >= DATE '2025-01-01') / nullif(count(*) FILTER (WHERE order_date >= DATE '2025-01-01'), 0), 0), 2)
              AS rate FROM order_lines GROUP BY store_id"""
     assert_matches_sql(rates, odd, sql)
+
+
+def test_city_report_variant(spark, odd):
+    from tijara.sources.tables import StoreTables
+    t = StoreTables(spark, odd)
+    named = spark.read.parquet(f"{odd}/customers.parquet").where("city IS NOT NULL")
+    full: dict = {}
+    for r in kpis.customers_by_city(named).collect():
+        full.setdefault(r.store_id, []).append((-r.customers, r.city))
+    got: dict = {}
+    for r in kpis.customers_by_city(t.customers, drop_unknown=True, top=8).collect():
+        got.setdefault(r.store_id, []).append((-r.customers, r.city))
+    assert set(got) <= set(full)
+    for store, rows in got.items():
+        assert sorted(rows) == sorted(full[store])[:8]

@@ -186,11 +186,22 @@ def revenue_by_city(order_lines: DataFrame, customers: DataFrame, products: Data
             .agg(money(F.coalesce(F.sum("value"), F.lit(0))).alias("revenue")))
 
 
-def customers_by_city(customers: DataFrame) -> DataFrame:
-    """Registered customers per city (largest city among a customer's rows)."""
-    return (customer_dims(customers)
-            .groupBy("store_id", F.coalesce("city", F.lit("Unknown")).alias("city"))
-            .agg(F.count(F.lit(1)).alias("customers")))
+def customers_by_city(customers: DataFrame, drop_unknown: bool = False, top: int | None = None) -> DataFrame:
+    """Registered customers per city (largest city among a customer's rows).
+
+    A null city counts as 'Unknown'.  The report variant drops those
+    customers (``drop_unknown``) and keeps each store's ``top`` cities by
+    customers, ties by city name.
+    """
+    dims = customer_dims(customers)
+    if drop_unknown:
+        dims = dims.where(F.col("city").isNotNull())
+    out = (dims.groupBy("store_id", F.coalesce("city", F.lit("Unknown")).alias("city"))
+           .agg(F.count(F.lit(1)).alias("customers")))
+    if top is None:
+        return out
+    w = Window.partitionBy("store_id").orderBy(F.desc("customers"), F.asc("city"))
+    return out.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).drop("_r")
 
 
 def kpi_dashboard(order_lines: DataFrame, products: DataFrame,
