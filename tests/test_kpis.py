@@ -69,3 +69,16 @@ def test_city_report_variant(spark, odd):
     assert set(got) <= set(full)
     for store, rows in got.items():
         assert sorted(rows) == sorted(full[store])[:8]
+
+
+def test_leaders(spark, sf001):
+    from pyspark.sql import functions as F
+    from tijara.sources.tables import StoreTables
+    t = StoreTables(spark, sf001)
+    best = kpis.best_products(t.order_lines, t.products)
+    top = kpis.leaders(best, 3, F.desc("units"), F.asc("product_id")).collect()
+    rows = best.collect()
+    for store in {r.store_id for r in rows}:
+        want = sorted((r for r in rows if r.store_id == store), key=lambda r: (-r.units, r.product_id))[:3]
+        got = sorted((r for r in top if r.store_id == store), key=lambda r: r.rank)
+        assert [r.product_id for r in got] == [r.product_id for r in want]

@@ -561,3 +561,14 @@ SELECT f.store_id, p.period,
        DATE '2025-12-31' AS end_date
 FROM f, p
 """
+
+
+def leaders(df: DataFrame, n: int, *order: Column) -> DataFrame:
+    """The first ``n`` rows of each store by ``order`` (e.g. ``F.desc("units"), F.asc("product_id")``).
+
+    Adds a 1-based ``rank``; give a total order so ties are stable.  A rank
+    limit over a window lets Spark keep only each task's top rows before the
+    shuffle, so a large store never sends all its rows to one task.
+    """
+    w = Window.partitionBy("store_id").orderBy(*order)
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
