@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tijara.llm import (
-    fingerprints, html_extraction, language_id, line_quality, packing, sharding, simhash, source_mixing, topk_search,
+    fingerprints, html_extraction, language_id, line_quality, packing, repeated_text, sharding, simhash,
+    source_mixing, topk_search,
 )
 from tijara.llm.common import read_table
 
@@ -46,6 +47,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_text.repeat_report(read_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return source_mixing.mixing_report(read_table(spark, folder, "documents"))
 

@@ -199,7 +199,13 @@ def language_report(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, least: float = 0.5, sample: int = SAMPLE) -> DataFrame:
-    """Drop documents without letters and those of which no language holds ``least`` of the letters."""
-    model = train(documents.where(~held_out(F.col("doc_id"))), sample)
+    """Drop documents without letters and those of which no language holds ``least`` of the letters.
+
+    The model learns from the documents' own ``lang`` labels.  Without any label
+    nothing can be told apart, and every document stays.
+    """
+    model = train(documents, sample)
+    if model is None:
+        return documents
     found = with_language(documents, model, "_language")
     return found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= least)).drop("_language")

@@ -8,8 +8,7 @@ words are invented, so only the markup and the shape of the text can be learned.
 from __future__ import annotations
 
 from collections.abc import Iterator
-
-import numpy as np
+from random import Random
 
 _SYLLABLES = "ba co di fe gu ha jo ki lu me no pa ri so tu ve wi xo ya zu".split()
 
@@ -40,13 +39,12 @@ INSIDE = (
 
 
 class _Writer:
-    def __init__(self, rng: np.random.Generator):
+    def __init__(self, rng: Random):
         self.rng = rng
 
     def words(self, low: int, high: int) -> str:
-        n = int(self.rng.integers(low, high))
-        words = ["".join(self.rng.choice(_SYLLABLES, self.rng.integers(1, 5))) for _ in range(n)]
-        return " ".join(words).capitalize() + str(self.rng.choice([".", ".", ".", "", "!"]))
+        words = ["".join(self.rng.choices(_SYLLABLES, k=self.rng.randrange(1, 5))) for _ in range(self.rng.randrange(low, high))]
+        return " ".join(words).capitalize() + self.rng.choice([".", ".", ".", "", "!"])
 
     def wrap(self, path: str, inner: str) -> str:
         for step in reversed(path.split()):
@@ -56,7 +54,7 @@ class _Writer:
         return inner
 
     def part(self, path: str, kind: str) -> str:
-        rows = range(int(self.rng.integers(1, 6)))
+        rows = range(self.rng.randrange(1, 6))
         if kind == "links":
             one = "<li><a href='/x'>{}</a></li>" if path.split()[-1][:2] in ("ul", "ol") else "<a href='/x'>{}</a> "
             return self.wrap(path, "".join(one.format(self.words(1, 4)) for _ in rows))
@@ -71,7 +69,7 @@ class _Writer:
         out = [f"<h1 data-main>{self.words(2, 12)}</h1>"] if self.rng.random() < 0.8 else []
         if out and self.rng.random() < 0.15:
             out = [f"<header>{out[0]}</header>"]
-        for _ in range(int(self.rng.integers(1, 12))):
+        for _ in range(self.rng.randrange(1, 12)):
             draw = self.rng.random()
             if draw < 0.1:
                 out.append(f"<h2 data-main>{self.words(1, 8)}</h2>")
@@ -87,19 +85,19 @@ class _Writer:
                 link = f" <a href='/y'>{self.words(1, 4)}</a> " if self.rng.random() < 0.2 else " "
                 out.append(f"<p data-main>{self.words(1, 90)}{link}{self.words(1, 60)}</p>")
             if self.rng.random() < 0.08:
-                out.append(self.part(*INSIDE[self.rng.integers(len(INSIDE))]))
+                out.append(self.part(*self.rng.choice(INSIDE)))
         if self.rng.random() < 0.4:
-            out.append(self.part(*INSIDE[self.rng.integers(len(INSIDE))]))
+            out.append(self.part(*self.rng.choice(INSIDE)))
         return "".join(out)
 
 
 def labelled_pages(count: int = 600, seed: int = 11) -> Iterator[str]:
-    rng = np.random.default_rng(seed)
+    rng = Random(seed)
     write = _Writer(rng)
     for _ in range(count):
-        around = [write.part(*FURNITURE[i]) for i in rng.integers(0, len(FURNITURE), size=rng.integers(1, 9))]
-        place = int(rng.integers(0, len(around) + 1))
+        around = [write.part(*part) for part in rng.choices(FURNITURE, k=rng.randrange(1, 9))]
+        place = rng.randrange(len(around) + 1)
         article = write.article()
         if rng.random() < 0.95:
-            article = write.wrap(ARTICLES[rng.integers(len(ARTICLES))], article)
+            article = write.wrap(rng.choice(ARTICLES), article)
         yield "<html><body>" + "".join([*around[:place], article, *around[place:]]) + "</body></html>"

@@ -134,6 +134,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     """
     keyed = _with_keys(documents)
     sizes = materialize(keyed.select(*KEYS, "_coarse", "_fine", word_count(F.col("text")).alias("_size")))
-    mixed = _with_copies(keyed, _plan(sizes, weights, share, limit), "_copies")
+    cuts = _plan(sizes, weights, share, limit).drop("source_size", "target")
+    mixed = _with_copies(keyed, cuts, "_copies")
     repeated = mixed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*[repeated[f"`{c}`"] for c in documents.columns])
