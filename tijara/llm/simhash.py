@@ -4,7 +4,7 @@ Fingerprints are embedded as the bit counts of their segments.  Flipping one
 bit changes one count by one, so the Manhattan distance of two count vectors
 never exceeds the bit distance, and vectors at most ``2 r`` apart share a grid
 cell within ``r`` steps of both.  The join on such cells runs twice: on
-segments of four bits it sets aside the many fingerprints without a neighbour;
+segments of three bits it sets aside the many fingerprints without a neighbour;
 on segments of one bit the distance is the bit distance itself and verifies
 the rest exactly.  A cell holds a bounded number of different vectors however
 large a group of near copies is, and its members are linked to the smallest
@@ -26,7 +26,7 @@ from tijara.llm.components import connected_components
 from tijara.session import materialize, ship_package
 
 SEED = 42
-SEGMENT_BITS = 4
+SEGMENT_BITS = 3
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -62,18 +62,16 @@ def with_fingerprint(documents: DataFrame, words: int, output: str) -> DataFrame
     return documents.withColumn(output, simhash(F.col("text")))
 
 
-def _embedding(fp: Column, bits: int) -> tuple[Column, list[int]]:
-    """The segments' bit counts packed into one long, and the value of one step in each of them."""
-    if bits == 1:
-        return fp, []
-    width = bits.bit_length()  # room for -1 to bits + 1, shifted up by one
-    segments = range(64 // bits)
-    counts = [F.shiftleft(F.bit_count(F.shiftright(fp, bits * i).bitwiseAND((1 << bits) - 1)).cast("long") + 1, width * i)
-              for i in segments]
-    packed = counts[0]
-    for c in counts[1:]:
-        packed = packed.bitwiseOR(c)
-    return packed, [1 << (width * i) for i in segments]
+def _embedding(fp: Column) -> tuple[Column, list[int]]:
+    """The segments' bit counts as one number, and what one step in each segment adds to it.
+
+    Counts are weighed with unrelated 55-bit numbers, so different vectors have
+    different sums but for rare accidents, which the exact comparison sorts out.
+    """
+    steps = [xxhash.xxh64_intdigest(bytes([i])) >> 9 for i in range(-(-64 // SEGMENT_BITS))]
+    mask = (1 << SEGMENT_BITS) - 1
+    counts = [F.bit_count(F.shiftrightunsigned(fp, SEGMENT_BITS * i).bitwiseAND(mask)) * F.lit(s) for i, s in enumerate(steps)]
+    return sum(counts[1:], counts[0]), steps
 
 
 def _cells(vector: Column, steps: list[int], radius: int) -> Column:
@@ -89,7 +87,9 @@ def _cells(vector: Column, steps: list[int], radius: int) -> Column:
 
 def _neighbours(vectors: DataFrame, steps: list[int], radius: int) -> DataFrame:
     """Pairs ``(a, b)`` of different vectors that share a cell; b is the smallest vector of the cell."""
-    shared = (vectors.select(F.col("vector"), F.explode(_cells(F.col("vector"), steps, radius)).alias("cell"))
+    # The rows are few before they are spread over cells; a fixed number of partitions keeps all cores busy.
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = (vectors.repartition(parts, "vector").select(F.col("vector"), F.explode(_cells(F.col("vector"), steps, radius)).alias("cell"))
               .groupBy("cell").agg(F.collect_list("vector").alias("vectors")).where(F.size("vectors") > 1))
     pairs = shared.select(F.explode("vectors").alias("a"), F.array_min("vectors").alias("b"))
     return pairs.where("a <> b").distinct()
@@ -104,7 +104,7 @@ def fingerprint_classes(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     if max_bits < 0 or max_bits % 2:
         raise ValueError("max_bits must be even")
     radius = max_bits // 2
-    packed, steps = _embedding(F.col("fp"), SEGMENT_BITS)
+    packed, steps = _embedding(F.col("fp"))
     placed = materialize(fingerprints.select("fp", packed.alias("vector")))
     sizes = placed.groupBy("vector").agg(F.count(F.lit(1)).alias("n"))
     near = _neighbours(sizes.select("vector"), steps, radius)
