@@ -28,7 +28,7 @@ SAMPLES = 64
 GROUP = 16
 SLICE_BYTES = 2 << 20
 
-_DIGESTS = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, " \
+_DIGESTS = "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, " \
            "near_edited double, near_next double"
 
 
@@ -95,11 +95,11 @@ def _compare(rows: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
     plain, changed, extra = own[:len(rows)], own[len(rows):2 * len(rows)], iter(own[2 * len(rows):])
     after = np.array([next(extra) if i + 1 == len(rows) or n is not texts[i + 1] else plain[i + 1]
                       for i, n in enumerate(nexts)])
-    spell = lambda m: [x.tobytes().hex() for x in m.astype(">u2")]
+    packed = lambda m: pa.array([x.tobytes() for x in m.astype(">u2")], pa.binary())
     return pa.RecordBatch.from_arrays(
         [pa.array([r[0] for r in rows], pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
-         pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited]),
-         pa.array(spell(plain)), pa.array(spell(changed)),
+         pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).digest() for t in edited], pa.binary()),
+         packed(plain), packed(changed),
          pa.array((plain == changed).mean(axis=1)), pa.array((plain == after).mean(axis=1))],
         ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
@@ -191,4 +191,6 @@ def edit_report(documents: DataFrame) -> DataFrame:
     def compare_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _compare_all(r for b in batches for r in zip(*[c.to_pylist() for c in b.columns]))
 
-    return inner.unionByName(pairs.mapInArrow(compare_ends, _DIGESTS))
+    found = inner.unionByName(pairs.mapInArrow(compare_ends, _DIGESTS))
+    spelled = ("edited_sha256", "fingerprint", "edited_fingerprint")
+    return found.withColumns({c: F.lower(F.hex(c)) for c in spelled})

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tijara.llm import crf
-from tijara.llm.common import text_slices
+from tijara.llm.common import broadcast_if_small, text_slices
 from tijara.llm.language_id import held_out
 from tijara.session import ship_package
 
-#: Labelled documents read for training, per label at most (in expectation).
+#: Half the number of labelled documents read for training (in expectation).
 SAMPLE = 1500
 SLICE_BYTES = 2 << 20
 GOOD_FROM = 0.7
@@ -105,14 +105,18 @@ def _begins(lines: int, firsts: np.ndarray) -> np.ndarray:
     return marks
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> crf.Chain | None:
-    """Learn from ``text`` and ``quality`` (0 or 1) of a bounded sample; None if there are no labels."""
-    known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-    counts = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
-    if not counts:
+def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> crf.Chain | None:
+    """Learn from the texts and ``quality`` (0 or 1) of a bounded sample; None if there are no labels.
+
+    About ``2 * sample`` labelled ids are chosen by their hash before texts are read.
+    """
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
+    share = min(1.0, 2 * sample / max(known.count(), 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).distinct()
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    picked = texts.join(broadcast_if_small(chosen), "doc_id").select("text", "quality").collect()
+    if not picked:
         return None
-    share = min(1.0, 2 * sample / sum(counts.values()))
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).collect()
     picked.sort(key=lambda r: hashlib.md5(r.text.encode("utf-8", "surrogatepass")).digest())
     values, _, firsts = line_features(pa.array([r.text for r in picked], pa.large_string()))
     labels = np.repeat(np.array([r.quality for r in picked], dtype=np.int64), np.diff(firsts))
@@ -147,8 +151,7 @@ def quality_report(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
 
     ``labels`` has ``doc_id`` and ``quality``.  Null labels are ignored.
     """
-    known = labels.where("quality is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    model = train(documents.select("doc_id", "text").join(known, "doc_id"), sample)
+    model = train(documents, labels.where(~held_out(F.col("doc_id"))), sample)
     found = with_quality(documents.select("doc_id", "text"), model, "score")
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                         F.when(F.col("score") >= GOOD_FROM, 1).otherwise(0).alias("predicted"))

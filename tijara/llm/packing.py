@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,12 @@ _MIXED_SPACE = re.compile(r"\s[^\S ]|[^\S ]\s|  ")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+@lru_cache(maxsize=2)
+def tokenizer(path: str) -> ByteTokenizer:
+    """The tokenizer of a vocabulary file, read once per process."""
+    return ByteTokenizer(path)
+
+
 class ByteTokenizer:
     """Token ids of a byte-level BPE vocabulary file (``.json`` or ``.tiktoken``).
 
@@ -115,10 +122,10 @@ def token_pieces(documents: DataFrame, vocabulary: str | None = None, capacity:
     ship_package(documents.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        words = tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
-                flat, counts = tokenizer.encode(pc.fill_null(part["text"], ""))
+                flat, counts = words.encode(pc.fill_null(part["text"], ""))
                 ids = np.insert(flat, np.cumsum(counts), END_OF_DOCUMENT).astype("<u4")
                 counts = counts + 1
                 pieces = -(-counts // capacity)
