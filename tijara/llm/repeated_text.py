@@ -23,6 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +33,14 @@ from tijara.session import ship_package
 
 RUN = 50
 GRAM = 20
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
+#: Bytes whose transforms are merged at once.
+MERGED = 1 << 19
 NO_ID = np.iinfo(np.int64).max
 
 _ANCHORS = "bucket long, slice long, anchors binary"
 _FLAGS = "slice long, bucket long, flags binary"
-_TEXTS = "bucket long, slice long, anchors array<long>, docs array<long>, places array<long>, sizes array<int>, texts array<binary>"
+_TEXTS = "bucket long, slice long, tags array<int>, docs array<long>, places array<long>, sizes array<int>, texts binary"
 _SPANS = "slice long, places array<long>, sizes array<int>"
 
 
@@ -110,7 +113,7 @@ def _list_column(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def _repeats(texts: pa.Array, anchors: np.ndarray, docs: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _repeats(texts: pa.Array, tags: np.ndarray, docs: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entries, and the spans in them (start and size), that repeat a smaller document of the bucket."""
     coded = texts.dictionary_encode()
     code, spelled = coded.indices.to_numpy().astype(np.int64), coded.dictionary
@@ -119,24 +122,28 @@ def _repeats(texts: pa.Array, anchors: np.ndarray, docs: np.ndarray, run: int) -
     later = np.flatnonzero(docs > first[code])
     found = [(later, np.zeros(len(later), np.int64), pc.binary_length(texts).to_numpy()[later].astype(np.int64))]
 
-    anchor = np.zeros(len(spelled), dtype=np.int64)
-    anchor[code] = anchors
-    _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
+    keeps = np.flatnonzero(docs == first[code])
+    keeps = keeps[np.argsort(code[keeps], kind="stable")]
+    tag = np.zeros(len(spelled), dtype=np.int64)
+    tag[code] = tags
+    _, group, members = np.unique(tag, return_inverse=True, return_counts=True)
     mixed = np.flatnonzero(members[group] > 1)
-    if len(mixed):
-        chosen = spelled.take(pa.array(mixed)).cast(pa.large_binary())
+    mixed = mixed[np.argsort(group[mixed], kind="stable")]
+    size = np.cumsum(pc.binary_length(spelled).to_numpy()[mixed], dtype=np.int64)
+    # Equal runs have equal anchors, so groups of anchors can be searched a few at a time.
+    parts = (size // MERGED)[np.searchsorted(group[mixed], group[mixed])]
+    for part in np.split(mixed, np.flatnonzero(np.diff(parts)) + 1) if len(mixed) else []:
+        chosen = spelled.take(pa.array(part)).cast(pa.large_binary())
         bounds = np.frombuffer(chosen.buffers()[1], dtype=np.int64)[:len(chosen) + 1]
         data = np.frombuffer(chosen.buffers()[2], dtype=np.uint8)[:bounds[-1]]
         position, new = equal_prefixes(data, bounds, run)
         owner = np.searchsorted(bounds, position, side="right") - 1
-        own = first[mixed[owner]]
-        least = np.repeat(np.minimum.reduceat(own, np.flatnonzero(new)), np.diff(np.append(np.flatnonzero(new), len(new))))
+        own, starts = first[part[owner]], np.flatnonzero(new)
+        least = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(new))))
         hit = np.sort(position[least < own])
         owner = np.searchsorted(bounds, hit, side="right") - 1
         # Entries that are not repeated as a whole get the runs found in their spelling.
-        keeps = np.flatnonzero(docs == first[code])
-        keeps = keeps[np.argsort(code[keeps], kind="stable")]
-        low, high = (np.searchsorted(code[keeps], mixed[owner], side=s) for s in ("left", "right"))
+        low, high = (np.searchsorted(code[keeps], part[owner], side=s) for s in ("left", "right"))
         times = high - low
         entry = keeps[np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
         found.append((entry, np.repeat(hit - bounds[owner], times), np.full(len(entry), run)))
@@ -208,20 +215,24 @@ def cut_repeats(documents: DataFrame, run: int = RUN, as_text: bool = False) ->
         settled = np.flatnonzero(repeated)
         take = np.concatenate([sent, settled])
         bounds = np.concatenate([starts, [len(sent), len(take)]])
-        lists = {"anchors": pa.array(anchor[take].view(np.int64)), "docs": pa.array(docs[take]), "places": pa.array(place[take]),
+        # Within a bucket half an anchor tells them apart; a mix-up only costs a comparison.
+        lists = {"tags": pa.array((anchor[take] >> np.uint64(1)).astype(np.int32)), "docs": pa.array(docs[take]), "places": pa.array(place[take]),
                  "sizes": pa.array(size[take], pa.int32())}
         columns = {"bucket": np.append(buckets, -1 - key[0].as_py()), "slice": np.full(len(buckets) + 1, key[0].as_py())}
         columns |= {k: _list_column(v, bounds) for k, v in lists.items()}
-        bounds[-1] = len(sent)
-        return pa.table(columns | {"texts": _list_column(texts.take(pa.array(sent)), bounds)})
+        packed = [zstandard.compress(b"".join(texts.take(pa.array(sent[a:b])).to_pylist()), 1) for a, b in zip(bounds, bounds[1:-1])]
+        return pa.table(columns | {"texts": pa.array([*packed, None], pa.binary())})
 
     def match(key: tuple, rows: pa.Table) -> pa.Table:
         if key[0].as_py() < 0:
             return rows.select(["slice", "places", "sizes"])
         rows = rows.combine_chunks()
-        flat = {c: pc.list_flatten(rows[c]).combine_chunks() for c in ("anchors", "docs", "places", "texts")}
+        flat = {c: pc.list_flatten(rows[c]).combine_chunks() for c in ("tags", "docs", "places", "sizes")}
+        data = b"".join(zstandard.decompress(t.as_py()) for t in rows["texts"])
+        ends = np.concatenate([[0], np.cumsum(flat["sizes"].to_numpy(), dtype=np.int32)])
+        texts = pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
         home = np.repeat(rows["slice"].to_numpy(), pc.list_value_length(rows["places"]).to_numpy())
-        entry, start, size = _repeats(flat["texts"], flat["anchors"].to_numpy(), flat["docs"].to_numpy(), run)
+        entry, start, size = _repeats(texts, flat["tags"].to_numpy(), flat["docs"].to_numpy(), run)
         order = np.argsort(home[entry], kind="stable")
         entry, start, size = entry[order], start[order], size[order]
         homes, starts = np.unique(home[entry], return_index=True)
