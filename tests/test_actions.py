@@ -57,10 +57,15 @@ def test_payload_and_alert_tables_are_written(spark, sf001):
     root = sinks.output_root(spark)
     payloads = action_jobs.export_action_payloads(spark, sf001)
     stores = {r.store_id for r in payloads.select("store_id").distinct().collect()}
-    local = root.replace("file:", "")
-    written = {d.split("=", 1)[1] for d in os.listdir(f"{local}/action_payloads") if d.startswith("store_id=")}
+
+    def newest_run(job: str) -> str:
+        """The folder that the job's last run has written."""
+        folder = f"{root.replace('file:', '')}/{job}"
+        return max((f"{folder}/{d}" for d in os.listdir(folder)), key=os.path.getmtime)
+
+    written = {d.split("=", 1)[1] for d in os.listdir(newest_run("action_payloads")) if d.startswith("store_id=")}
     assert written == stores
     alerts = store_jobs.restock_alerts(spark, sf001).collect()
-    saved = spark.read.parquet(f"{root}/actions/restock").collect()
+    saved = spark.read.parquet(newest_run("actions/restock")).collect()
     assert sorted(r.store_id for r in alerts) == sorted(r.store_id for r in saved)
     assert {r.category for r in saved} == {"Inventory"}

@@ -82,3 +82,9 @@ def test_leaders(spark, sf001):
         want = sorted((r for r in rows if r.store_id == store), key=lambda r: (-r.units, r.product_id))[:3]
         got = sorted((r for r in top if r.store_id == store), key=lambda r: r.rank)
         assert [r.product_id for r in got] == [r.product_id for r in want]
+
+
+def test_rates_round_ties_to_even(spark):
+    # 23 of 160 is 14.375 percent, which rounds to the even 14.38.
+    lines = spark.createDataFrame([("s", "cancelled" if i < 23 else "completed") for i in range(160)], "store_id string, status string")
+    assert kpis.cancellation_rate(lines).first().rate == 14.38

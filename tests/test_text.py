@@ -23,17 +23,43 @@ def test_matches_sql(spark, request, folder, name, job, sql):
     assert_matches_sql(job(spark, path), path, sql)
 
 
+# Made-up shopper messages for the test, each with its flags and topic.
+INTENTS = [
+    ("Write a reminder for the abandoned carts", "action", "carts"), ("اقترح خصما لكبار العملاء", "action", "customers"),
+    ("What is a normal cancellation rate?", "benchmark", "cancellations"), ("ما هو الطبيعي في المخزون؟", "benchmark", "stock"),
+    ("List the names of my VIP customers", "names", "customers"), ("Which customers are about to churn?", None, "churn"),
+    ("How did the Instagram campaign do?", None, "campaigns"), ("Which category sells best?", None, "categories"),
+    ("Show my top products", None, "products"), ("How much revenue did we make?", None, "sales"), ("hello", None, None),
+]
+
+
 def test_intent_flags(spark):
-    # Made-up shopper messages for the test.
-    rows = [(1, "Please restock my best product"), (2, "What is the average cancellation rate?"),
-            (3, "Show me the names of my VIP customers"), (4, "ما هي الإيرادات الشهرية؟"), (5, "hello")]
-    df = spark.createDataFrame(rows, "id long, text string")
+    df = spark.createDataFrame([(i, t) for i, (t, *_) in enumerate(INTENTS)], "id long, text string")
     got = {r.id: r for r in text.intent_tags(df).collect()}
-    assert got[1].needs_action and not got[1].needs_rag and got[1].topic == "product"
-    assert got[2].needs_rag and not got[2].needs_action
-    assert got[3].needs_vip_names and got[3].topic == "segment"
-    assert got[4].topic == "monthly"
-    assert not (got[5].needs_action or got[5].needs_rag or got[5].needs_vip_names) and got[5].topic is None
+    for i, (message, flag, topic) in enumerate(INTENTS):
+        flags = {"action": got[i].needs_action, "benchmark": got[i].needs_rag, "names": got[i].needs_vip_names}
+        assert [k for k, v in flags.items() if v] == ([flag] if flag else []), message
+        assert got[i].topic == topic, message
+
+
+def test_chunks_carry_their_section(spark):
+    # A made-up document: a long section with tags on several lines, and one without.
+    body = " ".join(f"word{i}" for i in range(200))
+    doc = f"intro\n## Returns\n<!--\ncategory: churn\n| source: survey -->\n{body}\n## Other\nshort"
+    docs = spark.createDataFrame([(1, doc)], "doc_id long, text string")
+    rows = retrieval.chunk_knowledge(docs).orderBy("chunk_no").collect()
+    tagged = [r for r in rows if r.text.startswith("## Returns\n")]
+    assert len(tagged) > 2 and len(tagged) == len(rows) - 2
+    assert {(r.category, r.source, r.market) for r in tagged} == {("churn", "survey", "global")}
+    assert rows[-1].text == "## Other\nshort" and rows[-1].category == "general"
+    assert retrieval.section_metadata(docs).where("section_no = 1").first().category == "churn"
+
+
+def test_signed_vectors_are_refused(spark):
+    vectors = spark.createDataFrame([(1, 0, [1.0, -0.5])], "doc_id long, chunk_no int, embedding array<double>")
+    asked = spark.createDataFrame([(7, [1.0, 0.0])], "question_id long, embedding array<double>")
+    with pytest.raises(Exception, match="negative"):
+        retrieval.nearest_chunks(vectors, asked, 1, None).collect()
 
 
 def test_chunks_cover_text_within_size(spark, sf001):
@@ -54,7 +80,7 @@ def test_chunks_cover_text_within_size(spark, sf001):
 
 def test_splitter_overlap():
     text_ = " ".join(f"w{i:03d}" for i in range(300))
-    parts = retrieval.split_text(text_, 100, 20)
+    parts = list(retrieval.text_windows(text_, 100, 20))
     assert all(len(p) <= 100 for p in parts)
     for a, b in zip(parts, parts[1:]):
         assert a.split()[-1] in b.split() or a.split()[-2] in b.split()
@@ -98,3 +124,15 @@ def test_context_and_accuracy(spark, sf001):
     acc = text_jobs.retrieval_accuracy(spark, sf001).collect()
     overall = [r for r in acc if r.scope == "all"][0]
     assert 0 <= overall.accuracy <= 100 and overall.questions > 0
+
+
+def test_accuracy_on_planted_sections(spark):
+    # Made-up knowledge whose sections answer one question each.
+    doc = ("## Parcels <!-- category: shipping -->\nCouriers deliver parcels within three days.\n"
+           "## Refunds <!-- category: returns -->\nShoppers get refunds for broken goods.")
+    knowledge = spark.createDataFrame([(1, doc)], "doc_id long, text string")
+    asked = [(1, "s", "how fast do couriers deliver", "shipping"), (2, "s", "refunds for broken goods", "returns"),
+             (2, "s", "refunds for broken goods", "returns"), (3, "s", "couriers", "returns")]
+    questions = spark.createDataFrame(asked, "question_id long, store_id string, question string, expected_category string")
+    overall = retrieval.retrieval_accuracy(knowledge, questions).where("scope = 'all'").first()
+    assert (overall.questions, overall.correct) == (3, 2)

@@ -43,6 +43,17 @@ def round_half_even(c: Column, places: int) -> Column:
     return (F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)).cast("double")
 
 
+def percent(part: Column, whole: Column, places: int) -> Column:
+    """``100 x part / whole`` rounded half-even; 0 when ``whole`` is 0 or null.
+
+    Everything is multiplied before the one division, so that a tie such as
+    23 of 160 (14.375) is seen as a tie.
+    """
+    scale = float(10 ** places)
+    shifted = F.try_divide(part.cast("double") * F.lit(100.0 * scale), whole.cast("double"))
+    return F.coalesce(F.rint(shifted) / F.lit(scale), F.lit(0.0))
+
+
 def _as_date(value) -> Column | None:
     if value is None:
         return None

@@ -62,10 +62,10 @@ def _mine(order_lines: DataFrame, min_support: float, max_size: int) -> tuple[Da
     items, stores = basket_items(order_lines)
     # One row per qualifying store: bounded by the number of stores.
     stores = materialize(stores)
-    items = items.join(F.broadcast(stores), "store_id", "left_semi")
+    items = items.join(stores, "store_id", "left_semi")
 
     def keep_frequent(counted: DataFrame) -> DataFrame:
-        return (counted.join(F.broadcast(stores), "store_id")
+        return (counted.join(stores, "store_id")
                 .where(F.col("baskets") / F.col("n") >= F.lit(min_support))
                 .select("store_id", "items", "baskets"))
 
@@ -95,7 +95,7 @@ def frequent_itemsets(order_lines: DataFrame, min_support: float = DEFAULT_MIN_S
                       max_size: int = DEFAULT_MAX_SIZE) -> DataFrame:
     """Itemsets of 1..max_size products in at least ``min_support`` of a store's baskets."""
     itemsets, stores = _mine(order_lines, min_support, max_size)
-    return (itemsets.join(F.broadcast(stores), "store_id")
+    return (itemsets.join(stores, "store_id")
             .select("store_id", "items", "baskets",
                     round_half_even(F.col("baskets") / F.col("n"), 3).alias("support")))
 
@@ -118,7 +118,7 @@ def association_rules(order_lines: DataFrame, min_support: float = DEFAULT_MIN_S
     ant = support.withColumnRenamed("items", "antecedent").withColumnRenamed("b", "ant_baskets")
     con = support.withColumnRenamed("items", "consequent").withColumnRenamed("b", "con_baskets")
     joined = (rules.join(ant, ["store_id", "antecedent"]).join(con, ["store_id", "consequent"])
-              .join(F.broadcast(stores), "store_id"))
+              .join(stores, "store_id"))
     confidence = F.col("baskets") / F.col("ant_baskets")
     lift = confidence / (F.col("con_baskets") / F.col("n"))
     return (joined.where(confidence >= F.lit(min_confidence))

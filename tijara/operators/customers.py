@@ -56,7 +56,7 @@ def customer_features(order_lines: DataFrame, products: DataFrame,
     per = _completed_per_customer(order_lines, products)
     store_last = per.groupBy("store_id").agg(F.max("last").alias("store_last"))
     dims = customer_dims(customers)
-    return (per.join(F.broadcast(store_last), "store_id")
+    return (per.join(store_last, "store_id")
             .join(dims, ["store_id", "customer_id"], "left")
             .select("store_id", "customer_id", money(F.col("spent")).alias("total_spent"),
                     "order_count",
@@ -74,7 +74,7 @@ def churn_scores(order_lines: DataFrame, products: DataFrame, customers: DataFra
     risk = (F.when(days > HIGH_RISK_GAPS * F.col("avg_gap_days"), "High")
             .when(days > MEDIUM_RISK_GAPS * F.col("avg_gap_days"), "Medium").otherwise("Low"))
     dims = customer_dims(customers)
-    return (per.join(F.broadcast(store_last), "store_id")
+    return (per.join(store_last, "store_id")
             .withColumn("avg_gap_days", gap)
             .withColumn("days_since_last", days.cast("int"))
             .withColumn("risk", risk)

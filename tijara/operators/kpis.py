@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tijara.functions.common import (
-    MONEY, in_date_range, is_cancelled, is_completed, money, round_half_even,
+    MONEY, in_date_range, is_cancelled, is_completed, money, percent, round_half_even,
 )
 from tijara.functions.pricing import (
     PRICED_LINES_CTE, customer_dims, priced_lines, product_dims, product_prices,
@@ -57,7 +57,7 @@ def cancellation_rate(order_lines: DataFrame, start_date=None, end_date=None) ->
     """100 x lines with status exactly 'cancelled' / all lines, 2 places."""
     inr = in_date_range("order_date", start_date, end_date)
     return order_lines.groupBy("store_id").agg(
-        round_half_even(100.0 * _ratio(F.count_if(inr & is_cancelled()), F.count_if(inr)), 2)
+        percent(F.count_if(inr & is_cancelled()), F.count_if(inr), 2)
         .alias("rate"))
 
 
@@ -80,8 +80,8 @@ def conversion_from_daily(daily: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("order_date").isNotNull(), F.col("day_visitors"))).alias("visits"),
         F.sum("day_completed").alias("completed"),
         F.sum("day_lines").alias("lines"))
-    by_visits = round_half_even(100.0 * _ratio(F.col("completed"), F.col("visits")), 4)
-    by_lines = round_half_even(100.0 * _ratio(F.col("completed"), F.col("lines")), 2)
+    by_visits = percent(F.col("completed"), F.col("visits"), 4)
+    by_lines = percent(F.col("completed"), F.col("lines"), 2)
     return agg.select(
         "store_id",
         F.when(F.col("has_visitors"), by_visits).otherwise(by_lines).alias("rate"),
@@ -170,7 +170,7 @@ def repeat_purchase_rate(order_lines: DataFrame, customers: DataFrame,
                    F.coalesce("total_customers", z).alias("total_customers")))
     return out.select(
         "*", (F.col("total_customers") - F.col("active")).alias("never_purchased"),
-        round_half_even(100.0 * _ratio(F.col("repeat_customers"), F.col("active")), 2)
+        percent(F.col("repeat_customers"), F.col("active"), 2)
         .alias("repeat_rate"))
 
 
@@ -225,7 +225,7 @@ def kpi_dashboard(order_lines: DataFrame, products: DataFrame,
     money_rates = daily.groupBy("store_id").agg(
         _sum_or_zero(F.col("day_value")).alias("revenue"),
         round_half_even(_ratio(F.sum("day_value"), F.sum("day_valued")), 2).alias("avg_value"),
-        round_half_even(100.0 * _ratio(F.sum("day_cancelled"), F.sum("day_lines")), 2)
+        percent(F.sum("day_cancelled"), F.sum("day_lines"), 2)
         .alias("cancellation_rate"))
     conv = conversion_from_daily(daily).select("store_id", F.col("rate").alias("conversion_rate"))
     units = (lines.where(done).groupBy("store_id", "product_id")

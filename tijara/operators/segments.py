@@ -27,8 +27,8 @@ from tijara.session import materialize
 SEGMENT_FEATURES = ("total_spent", "order_count", "avg_order_value", "days_since_last")
 SEGMENT_NAMES = ("VIP", "Regular", "Dormant")
 K = 3
-MAX_ITERATIONS = 40
-TOLERANCE = 1e-4
+# Squared distance, in standard deviations, below which a centre counts as settled.
+TOLERANCE = 1e-8
 
 
 def _dist2(point: Column, centre: Column) -> Column:
@@ -46,7 +46,7 @@ def standardised_features(features: DataFrame) -> DataFrame:
     z = F.array(*[(F.col(c) - F.col(f"{c}_mean"))
                   / F.when(F.col(f"{c}_sd") > 0, F.col(f"{c}_sd")).otherwise(F.lit(1.0))
                   for c in SEGMENT_FEATURES])
-    return (base.join(F.broadcast(stats.where(F.col("buyers") >= K)), "store_id")
+    return (base.join(stats.where(F.col("buyers") >= K), "store_id")
             .select("store_id", "customer_id", z.alias("z")))
 
 
@@ -66,7 +66,7 @@ def _initial_centroids(points: DataFrame) -> DataFrame:
     tertile = F.lit(0)
     for j in range(K - 1):
         tertile = tertile + (F.col("z")[0] > F.col("cuts")[j]).cast("int")
-    means = (points.join(F.broadcast(stats.select("store_id", "cuts")), "store_id")
+    means = (points.join(stats.select("store_id", "cuts"), "store_id")
              .groupBy("store_id", tertile.alias("t"))
              .agg(*[F.avg(F.col("z")[i]).alias(f"m{i}") for i in range(len(SEGMENT_FEATURES))])
              .groupBy("store_id")
@@ -80,7 +80,7 @@ def _initial_centroids(points: DataFrame) -> DataFrame:
 
 def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Nearest centre per point; ties go to the lower cluster number."""
-    joined = points.join(F.broadcast(centres), "store_id")
+    joined = points.join(centres, "store_id")
     dists = F.array(*[F.struct(_dist2(F.col("z"), F.col("centres")[j]).alias("d"), F.lit(j).alias("cluster"))
                       for j in range(K)])
     return joined.select("store_id", "customer_id", "z", "centres",
@@ -98,11 +98,11 @@ def _update(assigned: DataFrame, centres: DataFrame) -> DataFrame:
                     .alias("new_centres"), "centres"))
 
 
-def kmeans_segments(points: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Cluster number per customer from Lloyd iterations run for all stores at once."""
+def kmeans_segments(points: DataFrame) -> DataFrame:
+    """Cluster number per customer from Lloyd iterations for all stores at once, until every centre settles."""
     points = materialize(points)
     centres = materialize(_initial_centroids(points))
-    for _ in range(max_iterations):
+    while True:
         step = materialize(_update(_assign(points, centres), centres))
         shift = step.select(F.max(F.greatest(*[_dist2(F.col("new_centres")[j], F.col("centres")[j])
                                                for j in range(K)])).alias("s")).first()["s"]
@@ -112,18 +112,17 @@ def kmeans_segments(points: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     return _assign(points, centres).select("store_id", "customer_id", "cluster")
 
 
-def customer_segments(order_lines: DataFrame, products: DataFrame, customers: DataFrame,
-                      max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def customer_segments(order_lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every buying customer of stores with 3+ buyers, with cluster and segment name."""
     feats = customer_features(order_lines, products, customers)
-    clusters = kmeans_segments(standardised_features(feats), max_iterations)
+    clusters = kmeans_segments(standardised_features(feats))
     labelled = clusters.join(feats, ["store_id", "customer_id"])
     means = labelled.groupBy("store_id", "cluster").agg(
         F.avg(F.coalesce(F.col("total_spent").cast("double"), F.lit(0.0))).alias("mean_spent"))
     w = Window.partitionBy("store_id").orderBy(F.desc("mean_spent"), F.asc("cluster"))
     names = F.array(*[F.lit(n) for n in SEGMENT_NAMES])
     ranks = means.withColumn("segment", names[F.row_number().over(w) - 1]).select("store_id", "cluster", "segment")
-    return (labelled.join(F.broadcast(ranks), ["store_id", "cluster"])
+    return (labelled.join(ranks, ["store_id", "cluster"])
             .select("store_id", "customer_id", "customer_name", "city", "total_spent", "order_count",
                     "avg_order_value", "days_since_last", F.col("cluster").cast("int"), "segment"))
 

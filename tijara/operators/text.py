@@ -13,38 +13,26 @@ from pyspark.sql import functions as F
 # Any character of the Arabic block marks a text as Arabic.
 ARABIC_CHARS = r"[\x{0600}-\x{06FF}]"
 
-# Keyword lists of the assistant, matched as lower-case substrings.
-# Retrieval: questions about benchmarks and standard rates.
-RAG_KEYWORDS = (
-    "benchmark", "معيار", "مقارنة", "compare", "industry", "قطاع",
-    "average", "متوسط", "best practice", "أفضل ممارسة",
-    "cancellation", "إلغاء", "conversion", "تحويل", "roi", "عائد",
-    "churn", "تذبذب", "retention", "احتفاظ", "repeat", "تكرار",
-)
-# Action requests: messages, win-backs, stock, carts, VIP offers, campaign tips.
-ACTION_KEYWORDS = (
-    "رسائل", "رسالة", "استرجاع", "win-back", "winback",
-    "مخزون", "restock", "تخزين", "نفاد",
-    "سلة", "cart", "abandoned",
-    "vip عرض", "عرض vip", "vip offer",
-    "حملة توصية", "campaign tip",
-    "أرسل", "send message", "generate message",
-)
-# Words that, together with 'vip', ask for VIP customer names.
-VIP_NAME_KEYWORDS = (
-    "اسم", "أسماء", "من هم", "قائمة", "list", "names",
-    "who are", "vip customers", "عملاء vip", "عملاء الـ vip",
-    "اعرض", "show me", "أظهر",
-)
-# Topics in the order they are tried; the first topic with a matching word wins.
-TOPIC_KEYWORDS = (
-    ("monthly", ("monthly", "revenue", "مبيعات", "إيرادات", "شهري", "شهرية")),
-    ("category", ("category", "categories", "فئة", "فئات", "الفئة", "الفئات", "حسب الفئ", "إيرادات الفئ")),
-    ("product", ("product", "منتج", "منتجات", "best", "أفضل", "مبيعا")),
-    ("campaign", ("campaign", "حملة", "حملات", "roi", "تسويق")),
-    ("segment", ("segment", "عملاء", "تقسيم", "vip", "فئات")),
-    ("churn", ("churn", "رحيل", "خطر", "مغادرة", "معرضين")),
-    ("action", ("action", "توصيات", "إجراءات", "رسالة", "استرجاع", "خامل", "مخزون", "سلة", "حملة توصية")),
+# What a shopkeeper says to have something prepared: a text, an offer, an order or a plan.
+ACTION_WORDS = (r"\b(write|draft|prepare|send|remind|reorder|restock|recommend|suggest)", r"\bactions?\b", r"\bwhat should i do",
+                "اكتب", "جهز", "ذكر عملا", "اقترح", "اطلب", "المقترحة", "ماذا أفعل")
+# What asks how other shops fare or what is usual, which the knowledge base answers.
+BENCHMARK_WORDS = (r"\b(normal|typical|usual|usually|healthy|standard|benchmarks?)\b", r"\ba good\b", r"\bother (shops|stores)\b",
+                   r"\bon average\b", r"\bhow (deep|much stock|many carts)\b", "الطبيعي", "المعتاد", "المعدل", "المتاجر الأخرى")
+# The best customers, and the words that ask for them by name.
+BEST_CUSTOMERS = (r"\bvips?\b", "كبار العملاء")
+NAMING_WORDS = (r"\bnam(e|es|ed)\b", r"\bwho\b", r"\blist\b", "أسماء", "من هم")
+# Topics from the most specific to the broadest; the first one that is mentioned counts.
+TOPIC_WORDS = (
+    ("stock", (r"\b(re)?stock", r"\binventory", r"\breorder", "مخزون", "نفد")),
+    ("carts", (r"\bcarts?\b", r"\bcheckout", "سلة", "السلات")),
+    ("churn", (r"\bchurn", r"\binactive\b", r"\bcome back\b", "انقطاع", "فقدان")),
+    ("campaigns", (r"\bcampaigns?\b", r"\b(ads?|adverts?|advertising)\b", r"\binstagram\b", "حملة", "الحملات", "إعلان")),
+    ("cancellations", (r"\bcancel", r"\brefund", "إلغاء")),
+    ("categories", (r"\bcategor", "الفئات", "فئة", "تصنيف")),
+    ("products", (r"\bproducts?\b", r"\bitems?\b", "منتج")),
+    ("customers", (r"\b(customers?|buyers?|shoppers?|vips?)\b", "العملاء", "عميل", "زبائن")),
+    ("sales", (r"\b(revenue|sales|sold|earn|trend)\b", "إيراد", "مبيعات")),
 )
 
 
@@ -53,11 +41,8 @@ def language_of(text: Column) -> Column:
     return F.when(F.coalesce(text.rlike(ARABIC_CHARS), F.lit(False)), "ar").otherwise("en")
 
 
-def _any_of(lower_text: Column, words) -> Column:
-    cond = F.lit(False)
-    for w in words:
-        cond = cond | lower_text.contains(w)
-    return F.coalesce(cond, F.lit(False))
+def _mentions(lower_text: Column, words) -> Column:
+    return F.coalesce(lower_text.rlike("|".join(words)), F.lit(False))
 
 
 def texts(chat_messages: DataFrame, questions: DataFrame) -> DataFrame:
@@ -77,17 +62,14 @@ def tag_message_language(chat_messages: DataFrame, questions: DataFrame) -> Data
 def intent_tags(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add needs_action, needs_rag, needs_vip_names and topic to a table of texts.
 
-    An action request pre-empts the retrieval and VIP-name flags; VIP names
-    need the word 'vip' and a naming word.
+    A text that asks for an action needs neither a benchmark nor names.
     """
     q = F.lower(F.col(text_col))
-    action = _any_of(q, ACTION_KEYWORDS)
-    topic = F.lit(None).cast("string")
-    for name, words in reversed(TOPIC_KEYWORDS):
-        topic = F.when(_any_of(q, words), F.lit(name)).otherwise(topic)
+    action = _mentions(q, ACTION_WORDS)
+    topic = F.coalesce(*[F.when(_mentions(q, words), F.lit(name)) for name, words in TOPIC_WORDS])
     return df.select("*", action.alias("needs_action"),
-                     (~action & _any_of(q, RAG_KEYWORDS)).alias("needs_rag"),
-                     (~action & q.contains("vip") & _any_of(q, VIP_NAME_KEYWORDS)).alias("needs_vip_names"),
+                     (~action & _mentions(q, BENCHMARK_WORDS)).alias("needs_rag"),
+                     (~action & _mentions(q, BEST_CUSTOMERS) & _mentions(q, NAMING_WORDS)).alias("needs_vip_names"),
                      topic.alias("topic"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tijara.operators import actions, baskets, inventory
 from tijara.sources import sinks
-from tijara.sources.tables import StoreTables
+from tijara.sources.tables import StoreTables, read_table
 
 
 def winback_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def export_action_payloads(spark: SparkSession, folder: str) -> DataFrame:
     The payload files are JSON lines under ``<output>/action_payloads/store_id=...``;
     the written table is returned.
     """
-    path = f"{sinks.output_root(spark)}/action_payloads"
+    path = sinks.run_folder(spark, "action_payloads")
     _payloads(StoreTables(spark, folder)).write.mode("overwrite").partitionBy("store_id").json(path)
     written = spark.read.schema("action_key string, kind string, priority int, payload string, "
                                 "store_id string").json(path)
@@ -47,24 +47,16 @@ def export_action_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_action_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse the assistant's replies in the chat log as action replies.
+    """Replies to exported actions, parsed and joined back to the action they answer.
 
-    The chat log carries no action keys, so each assistant message is taken as
-    the reply to an action keyed ``chat:<store>:<conversation>:<turn>`` and
-    joined back to the user message it answers (the previous turn).
+    A reply names its action by kind, store and customer or cart.  Every reply is
+    kept, also second ones; those to actions that were never exported have no kind.
     """
-    msgs = StoreTables(spark, folder).chat_messages
-    replies = (msgs.where(F.col("role") == "assistant")
-               .select(F.concat_ws(":", F.lit("chat"), "store_id", F.col("conv_id").cast("string"),
-                                   F.col("turn").cast("string")).alias("action_key"),
-                       "store_id", "conv_id", "turn", F.col("text").alias("reply")))
-    asks = (msgs.where(F.col("role") == "user")
-            .groupBy("conv_id", "turn").agg(F.max("text").alias("request"))
-            .withColumn("turn", F.col("turn") + 1))
-    parsed = actions.action_priority(actions.parse_action_replies(replies))
-    return (parsed.join(asks, ["conv_id", "turn"], "left")
-            .select("action_key", "store_id", "conv_id", "turn", "request", *actions.REPLY_FIELDS,
-                    "parsed_ok", "priority", "priority_label"))
+    replies = read_table(spark, folder, "action_replies").select(
+        "reply_id", F.concat_ws(":", "kind", "store_id", F.when(F.col("kind") == "winback", F.col("customer_id"))
+                                .when(F.col("kind") == "cart", F.col("cart_id")).cast("string")).alias("action_key"),
+        "replied_at", "reply")
+    return actions.import_action_replies(_payloads(StoreTables(spark, folder)), replies)
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:

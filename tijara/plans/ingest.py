@@ -81,7 +81,7 @@ def ingest_uploads(upload_lines: DataFrame, header_aliases: DataFrame, warehouse
 
 def ingest_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
     t = StoreTables(spark, folder)
-    return ingest_uploads(t.upload_lines, t.header_aliases, f"{sinks.output_root(spark)}/ingested")
+    return ingest_uploads(t.upload_lines, t.header_aliases, sinks.run_folder(spark, "ingested"))
 
 
 def save_store_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +90,9 @@ def save_store_tables(spark: SparkSession, folder: str) -> DataFrame:
     Each table replaces only the partitions of the stores it holds; the
     inventory of the saved tables is returned.
     """
-    warehouse = f"{sinks.output_root(spark)}/warehouse"
+    warehouse = sinks.run_folder(spark, "warehouse")
     for table in STORE_TABLES:
         sinks.save_store_table(read_table(spark, folder, table), f"{warehouse}/{table}",
                                sinks.UPLOAD_KIND[table], mode="replace")
-    return sinks.store_table_inventory({t: spark.read.parquet(f"{warehouse}/{t}") for t in STORE_TABLES})
+    return sinks.store_table_inventory({
+        t: spark.read.schema(read_table(spark, folder, t).schema).parquet(f"{warehouse}/{t}") for t in STORE_TABLES})

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tijara.functions.common import in_date_range, is_cancelled, is_completed, money, round_half_even
+from tijara.functions.common import in_date_range, is_cancelled, is_completed, money, percent, round_half_even
 from tijara.functions.pricing import PRICED_LINES_CTE, priced_lines, product_dims
 from tijara.operators import baskets, campaigns, customers, forecasting, inventory, kpis, segments
 
@@ -58,7 +58,7 @@ def period_metrics(order_lines: DataFrame, products: DataFrame, customers_df: Da
     base = daily.groupBy("store_id").agg(
         money(F.coalesce(F.sum("day_value"), F.lit(0))).alias("revenue"),
         round_half_even(_ratio(F.sum("day_value"), F.sum("day_valued")), 2).alias("avg_value"),
-        round_half_even(100.0 * _ratio(F.sum("day_cancelled"), F.sum("day_lines")), 2).alias("cancellation_rate"),
+        percent(F.sum("day_cancelled"), F.sum("day_lines"), 2).alias("cancellation_rate"),
         F.sum("day_completed").alias("total_orders"))
     conv = kpis.conversion_from_daily(daily).select("store_id", F.col("rate").alias("conversion_rate"))
     buyers = (lines.where(done).groupBy("store_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
@@ -66,7 +66,7 @@ def period_metrics(order_lines: DataFrame, products: DataFrame, customers_df: Da
                                        F.count_if(F.col("n") > 1).alias("repeat")))
     metrics = (base.join(conv, "store_id").join(buyers, "store_id", "left")
                .select("store_id", "revenue", "avg_value", "cancellation_rate", "conversion_rate",
-                       round_half_even(100.0 * _ratio(F.col("repeat"), F.col("unique_customers")), 2)
+                       percent(F.col("repeat"), F.col("unique_customers"), 2)
                        .alias("repeat_rate"),
                        "total_orders",
                        F.coalesce("unique_customers", F.lit(0).cast("bigint")).alias("unique_customers"),
@@ -114,7 +114,7 @@ def store_kpis(order_lines: DataFrame, customers_df: DataFrame) -> DataFrame:
             .join(kpis.conversion_rate(order_lines).select("store_id", F.col("rate").alias("conversion_rate")),
                   "store_id")
             .join(kpis.repeat_purchase_rate(order_lines, customers_df).select("store_id", "repeat_rate"),
-                  "store_id", "left"))
+                  "store_id", "outer"))
 
 
 def kpi_alerts(order_lines: DataFrame, customers_df: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def benchmark_grades(order_lines: DataFrame, customers_df: DataFrame, campaigns_
             .groupBy("store_id").agg(F.sum("revenue").alias("r"), F.sum("budget").alias("b")))
     roi = perf.select("store_id", F.when(F.col("b") != 0, 100.0 * (F.col("r").cast("double") - F.col("b").cast("double"))
                                          / F.col("b").cast("double")).alias("campaign_roi"))
-    vals = (k.join(churn, "store_id", "left").join(roi, "store_id", "left")
+    vals = (k.join(churn, "store_id", "outer").join(roi, "store_id", "outer")
             .select("store_id", F.explode(F.array(
                 F.struct(F.lit("cancellation").alias("metric"), F.col("cancellation_rate").alias("value")),
                 F.struct(F.lit("conversion").alias("metric"), F.col("conversion_rate").alias("value")),
@@ -214,7 +214,7 @@ def store_digest(order_lines: DataFrame, products: DataFrame, customers_df: Data
                  as_of=DEFAULT_AS_OF) -> DataFrame:
     """One all-history summary row per store, joined from the per-store results.
 
-    Lists (leaders, VIP names, peak hours) are cut to their top entries with
+    Lists (leaders, peak hours) are cut to their top entries with
     ranked windows before they are collected, so no list grows with the data.
     """
     from pyspark.sql import Window
@@ -241,15 +241,11 @@ def store_digest(order_lines: DataFrame, products: DataFrame, customers_df: Data
     seg_sizes = (segs.groupBy("store_id", "segment").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("store_id").agg(F.map_from_entries(F.collect_list(F.struct("segment", "n")))
                                           .alias("segment_sizes")))
-    wv = Window.partitionBy("store_id").orderBy(F.desc("total_spent"), "customer_id")
-    vips = (segs.where(F.col("segment") == "VIP").withColumn("r", F.row_number().over(wv)).where(F.col("r") <= 20)
-            .groupBy("store_id").agg(F.array_sort(F.collect_list(F.struct("r", "customer_name"))).alias("v"))
-            .select("store_id", F.transform("v", lambda s: s["customer_name"]).alias("vip_names")))
     demand = forecasting.product_demand_forecast(order_lines, products)
-    wd = Window.partitionBy("store_id").orderBy(F.desc("predicted_demand"), "product_id")
-    dem = (demand.withColumn("r", F.row_number().over(wd)).groupBy("store_id").agg(
-        F.max(F.when(F.col("r") == 1, F.col("product_id"))).alias("top_demand_product"),
-        F.count_if(F.col("trend") == "Declining").alias("declining_products")))
+    strongest = F.struct("predicted_demand", (-F.col("product_id")).alias("order"))
+    dem = demand.groupBy("store_id").agg(
+        F.max_by("product_id", strongest).alias("top_demand_product"),
+        F.count_if(F.col("trend") == "Declining").alias("declining_products"))
     churn = customers.churn_summary(order_lines, products, customers_df).select("store_id", "churn_rate", "at_risk")
     rules = baskets.association_rules(order_lines)
     wr = Window.partitionBy("store_id").orderBy(F.desc("lift"), F.desc("confidence"), "antecedent", "consequent")
@@ -263,7 +259,7 @@ def store_digest(order_lines: DataFrame, products: DataFrame, customers_df: Data
              .agg(F.array_sort(F.collect_list(F.struct("rank", "label"))).alias("p"))
              .select("store_id", F.transform("p", lambda s: s["label"]).alias("peak_hours")))
     out = dash
-    for part in (rep, leaders, top_cat, span, fc, anomalies, seg_sizes, vips, dem, churn, top_rule, restock, peaks):
+    for part in (rep, leaders, top_cat, span, fc, anomalies, seg_sizes, dem, churn, top_rule, restock, peaks):
         out = out.join(part, "store_id", "left")
     return out
 

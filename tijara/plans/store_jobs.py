@@ -105,10 +105,10 @@ def clean_store_orders(spark: SparkSession, folder: str) -> DataFrame:
     returned, which also cuts the lineage of the cleaning plan.
     """
     lines = StoreTables(spark, folder).order_lines
-    root = f"{sinks.output_root(spark)}/clean_store_orders"
+    root = sinks.run_folder(spark, "clean_store_orders")
     cleaned = cleaning.clean_store_orders(lines)
     cleaned.write.mode("overwrite").partitionBy("store_id").parquet(f"{root}/order_lines")
-    written = spark.read.parquet(f"{root}/order_lines")
+    written = spark.read.schema(cleaned.schema).parquet(f"{root}/order_lines")
     before = lines.groupBy("store_id").agg(F.count(F.lit(1)).alias("rows_before"))
     after = written.groupBy("store_id").agg(F.count(F.lit(1)).alias("rows_after"))
     (before.join(after, "store_id", "left")
@@ -121,7 +121,7 @@ def restock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Restock alerts per store, written to the actions table under the output folder."""
     t = StoreTables(spark, folder)
     alerts = inventory.restock_alerts(t.products, t.order_lines)
-    path = f"{sinks.output_root(spark)}/actions/restock"
+    path = sinks.run_folder(spark, "actions/restock")
     alerts.withColumn("category", F.lit("Inventory")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*alerts.columns)
 
@@ -133,3 +133,8 @@ def status_variants(spark: SparkSession, folder: str) -> DataFrame:
 def late_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = StoreTables(spark, folder)
     return profiles.late_upload_lines(t.order_lines, t.products)
+
+
+def platform_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return campaigns.platform_trend(t.campaigns, t.order_lines, t.products)

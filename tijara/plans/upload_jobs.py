@@ -34,7 +34,7 @@ def clean_order_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
     t = StoreTables(spark, folder)
     rows, rejects = uc.clean_uploads(t.upload_lines, t.header_aliases, "orders", with_rejects=True)
-    rejects.write.mode("overwrite").parquet(f"{sinks.output_root(spark)}/quarantine/orders")
+    rejects.write.mode("overwrite").parquet(sinks.run_folder(spark, "quarantine/orders"))
     return rows
 
 

@@ -7,6 +7,8 @@ the new rows are rewritten and every other store's rows stay as they were.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def output_root(spark: SparkSession) -> str:
     return explicit.rstrip("/") if explicit else f"{checkpoint_root(spark)}/tables"
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, so that earlier results stay readable."""
+    return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
 def missing_required(columns, table_kind: str) -> list[str]:
     """Required columns of an upload kind ('orders', 'customers', ...) that are absent."""
     have = set(columns)

@@ -50,7 +50,7 @@ def daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     snap = spark.read.parquet(target)
     flags = snap.groupBy("store_id").agg((F.sum("priced_lines") > 0).alias("has_price"))
     value = F.when(F.col("has_price"), F.col("stored_value")).otherwise(F.col("list_value"))
-    return (snap.join(F.broadcast(flags), "store_id")
+    return (snap.join(flags, "store_id")
             .where(F.col("order_date").isNotNull() & (F.col("lines") > 0))
             .select("store_id", "order_date", "lines", money(F.coalesce(value, F.lit(0))).alias("revenue")))
 
