@@ -40,7 +40,7 @@ class DenseDesign:
         return self.values.shape[1]
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        return self.values @ weights
+        return self.values @ weights.astype(self.values.dtype)  # else all values would be copied as doubles
 
     def gradient(self, delta: np.ndarray) -> np.ndarray:
         return self.values.T @ delta
