@@ -122,3 +122,32 @@ def test_orders_without_prices_use_the_batch_catalogue(spark):
     assert all(m.success for m in manifest.values())
     got = {r.order_id: r.total_price for r in spark.read.parquet(f"{out}/order_lines").collect()}
     assert float(got[1]) == 25.0 and got[2] is None
+
+
+def test_workbook_orders_take_one_price_source(spark):
+    from tijara.operators import upload_cleaning as uc
+    from tijara.plans.workbook_orders import priced_workbook_orders
+
+    # Made-up rows of four workbooks: own prices, none (two products workbooks) and a store without any.
+    head = "customer_id,product_id,quantity,order_date,status"
+    rows = [("uploads/a/o#1.csv", head + ", PRICE "), ("uploads/a/o#1.csv", "1,5,1.5,2024-01-01,completed,0.15"),
+            ("uploads/a/o#1.csv", "1,6,1,2024-01-01,completed,NA"),
+            ("uploads/a/o#2.csv", head), ("uploads/a/o#2.csv", "1,5,2,2024-01-01,completed"),
+            ("uploads/a/o#2.csv", "1,6,2,2024-01-01,completed"), ("uploads/a/o#2.csv", "1,6,0,2024-01-01,completed"),
+            ("uploads/a/p#10.csv", "product_id,product_name,selling_price"), ("uploads/a/p#10.csv", "5,x,99"),
+            ("uploads/a/p#9.csv", "product_id,product_name,selling_price"), ("uploads/a/p#9.csv", "5,x,7"),
+            ("uploads/b/o#3.csv", head), ("uploads/b/o#3.csv", "1,5,2,2024-01-01,completed")]
+    seen: dict[str, int] = {}
+    numbered = []
+    for path, line in rows:
+        seen[path] = seen.get(path, 0) + 1
+        numbered.append((path, seen[path], line))
+    lines = spark.createDataFrame(numbered, "file_path string, line_no long, line string")
+    aliases = spark.createDataFrame(
+        [(c, "orders", c) for c in head.split(",")] + [(c, "products", c) for c in ("product_id", "product_name", "selling_price")],
+        "alias string, table_name string, column_name string")
+    priced, rejects = priced_workbook_orders(lines, aliases, uc.file_catalog(lines, aliases))
+    got = {(r.file_path[-5], r.line_no): (r.total_price and float(r.total_price), r.price_source) for r in priced.collect()}
+    assert got == {("1", 2): (0.22, "price"), ("1", 3): (None, "none"), ("2", 2): (14.0, "products"),
+                   ("2", 3): (0.0, "products"), ("3", 2): (None, "none")}
+    assert [(r.line_no, r.reason) for r in rejects.collect()] == [(4, "quantity")]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tijara.plans import report_jobs, reports
@@ -23,20 +25,28 @@ def test_kpi_alerts(spark, request, folder):
 
 
 def test_band_edges(spark):
-    # Made-up bands: inclusive and exclusive ends, an open top and a gap.
+    # Made-up stores with a known share of cancelled lines, and bands with open, closed and missing ends.
     bands = spark.createDataFrame(
         [(1, "cancellation", "Good", None, 5.0, False, False),
          (2, "cancellation", "Average", 5.0, 10.0, True, True),
          (3, "cancellation", "Poor", 12.0, None, False, False)],
         "band_id long, metric string, grade string, lo double, hi double, lo_inclusive boolean, hi_inclusive boolean")
-    vals = spark.createDataFrame([("a", 4.99), ("b", 5.0), ("c", 10.0), ("d", 11.0), ("e", 12.0), ("f", 12.5)],
-                                 "store_id string, value double")
-    from pyspark.sql import functions as F
-    v = F.col("value")
-    above = F.col("lo").isNull() | (v > F.col("lo")) | (F.col("lo_inclusive") & (v == F.col("lo")))
-    below = F.col("hi").isNull() | (v < F.col("hi")) | (F.col("hi_inclusive") & (v == F.col("hi")))
-    got = {r.store_id: r.grade for r in vals.join(bands, above & below, "left").collect()}
+    cancelled = {"a": 4, "b": 5, "c": 10, "d": 11, "e": 12, "f": 13}
+    day = dt.date(2024, 1, 1)
+    lines = spark.createDataFrame(
+        [(s, 1, 1, 1.0, day, None, "cancelled" if i < n else "completed", 1) for s, n in cancelled.items() for i in range(100)],
+        "store_id string, customer_id long, product_id long, quantity double, order_date date, visitors long, "
+        "status string, price int").withColumn("total_price", F.col("price").cast("decimal(18,2)"))
+    customers = spark.createDataFrame([("only", 5, "A", "x")],
+                                      "store_id string, customer_id long, customer_name string, city string")
+    products = spark.createDataFrame([], "store_id string, product_id long, selling_price decimal(18,2)")
+    campaigns = spark.createDataFrame(
+        [], "campaign_id long, store_id string, campaign_name string, platform string, budget decimal(18,2), clicks long, "
+            "start_date date, end_date date, conversions long, campaign_revenue decimal(18,2), roi double")
+    rows = reports.benchmark_grades(lines, customers, campaigns, products, bands).collect()
+    got = {r.store_id: r.grade for r in rows if r.metric == "cancellation"}
     assert got == {"a": "Good", "b": "Average", "c": "Average", "d": None, "e": None, "f": "Poor"}
+    assert "only" in {r.store_id for r in rows}
 
 
 def test_benchmark_grades_cover_metrics(spark, sf001):

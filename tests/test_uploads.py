@@ -47,3 +47,20 @@ def test_quality_report_counts(spark, sf001):
     for r in rows:
         assert r.rows_removed == r.rows_before - r.rows_after >= 0
         assert r.duplicates_removed <= r.rows_before
+
+
+def test_corrections_win_their_column(spark):
+    # Made-up upload and corrections: a later one replaces an earlier one, and one names a column of another table.
+    lines = spark.createDataFrame([("uploads/s1/a.csv", 1, "id,Name,full name,town"), ("uploads/s1/a.csv", 2, "1,A,B,C")],
+                                  "file_path string, line_no long, line string")
+    aliases = spark.createDataFrame(
+        [("id", "customers", "customer_id"), ("name", "customers", "customer_name"), ("city", "customers", "city"),
+         ("budget", "campaigns", "budget")], "alias string, table_name string, column_name string")
+    fixes = spark.createDataFrame(
+        [(1, "uploads/s1/a.csv", " FULL name", "city", 1), (2, "uploads/s1/a.csv", "full name", "customer_name", 2),
+         (3, "uploads/s1/a.csv", "town", "budget", 3), (4, "uploads/s1/a.csv", "absent", "city", 3)],
+        "correction_id long, file_path string, header string, column_name string, noted_at long")
+    got = {r.position: (r.column_name, r.corrected, r.valid)
+           for r in uploads.correct_mapping(lines, aliases, fixes).collect()}
+    assert got == {1: ("customer_id", False, True), 2: (None, False, True), 3: ("customer_name", True, True),
+                   4: (None, False, True)}

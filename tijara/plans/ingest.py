@@ -46,12 +46,9 @@ def price_from_batch(orders: DataFrame, products: DataFrame, catalog: DataFrame)
             .drop("has_total", "selling_price"))
 
 
-def ingest_uploads(upload_lines: DataFrame, header_aliases: DataFrame, warehouse: str,
-                   mode: str = "replace") -> DataFrame:
-    """Clean and save all uploads under ``warehouse``; return a per-file manifest."""
-    detected = uploads.detect_table_type(upload_lines, header_aliases)
-    checks = uploads.validate_required(upload_lines, header_aliases)
-    catalog = materialize(uc.file_catalog(upload_lines, header_aliases))
+def save_uploads(upload_lines: DataFrame, header_aliases: DataFrame, catalog: DataFrame, warehouse: str,
+                 mode: str = "replace") -> DataFrame:
+    """Clean the files of ``catalog`` by their mapping and save them under ``warehouse``; rows saved per file."""
     cleaned = {kind: uc.clean_uploads(upload_lines, header_aliases, kind, catalog=catalog) for kind in UPLOAD_KINDS}
     cleaned["orders"] = (price_from_batch(cleaned["orders"], cleaned["products"], catalog)
                          .withColumn("uploaded_at", uploaded_at(F.col("file_path"))))
@@ -62,6 +59,16 @@ def ingest_uploads(upload_lines: DataFrame, header_aliases: DataFrame, warehouse
         sinks.save_store_table(rows.drop("file_path", "line_no"), f"{warehouse}/{table}", kind, mode)
         counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_saved"))
         saved = counts if saved is None else saved.unionByName(counts)
+    return saved
+
+
+def ingest_uploads(upload_lines: DataFrame, header_aliases: DataFrame, warehouse: str,
+                   mode: str = "replace") -> DataFrame:
+    """Clean and save all uploads under ``warehouse``; return a per-file manifest."""
+    detected = uploads.detect_table_type(upload_lines, header_aliases)
+    checks = uploads.validate_required(upload_lines, header_aliases)
+    catalog = materialize(uc.file_catalog(upload_lines, header_aliases))
+    saved = save_uploads(upload_lines, header_aliases, catalog, warehouse, mode)
     lines = (upload_lines.where(F.col("line_no") >= 2).groupBy("file_path")
              .agg(F.count(F.lit(1)).alias("data_lines")))
     return (detected.join(checks.select("file_path", "missing", "valid"), "file_path", "left")
@@ -84,6 +91,17 @@ def ingest_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_uploads(t.upload_lines, t.header_aliases, sinks.run_folder(spark, "ingested"))
 
 
+def remap_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Map upload headers by the shops' corrections, then clean and save the files that became valid."""
+    t = StoreTables(spark, folder)
+    mapping = materialize(uploads.correct_mapping(t.upload_lines, t.header_aliases,
+                                                  read_table(spark, folder, "mapping_corrections")))
+    files = mapping.where("valid").select("file_path", "table_name").distinct()
+    catalog = materialize(files.join(uc.field_indexes(mapping), "file_path"))
+    save_uploads(t.upload_lines, t.header_aliases, catalog, sinks.run_folder(spark, "remapped"))
+    return mapping.select("file_path", "position", "header", "column_name", "corrected", "valid")
+
+
 def save_store_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and save the five store tables into a store-partitioned warehouse.
 

@@ -39,6 +39,16 @@ def period_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.period_report(t.order_lines, t.products, t.customers, t.campaigns, period="quarter")
 
 
+def period_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return reports.period_leaders(t.order_lines, t.products, *reports.DEFAULT_PERIOD)
+
+
+def digest_details(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return reports.digest_details(t.order_lines, t.products)
+
+
 def store_digest(spark: SparkSession, folder: str) -> DataFrame:
     t = StoreTables(spark, folder)
     return reports.store_digest(t.order_lines, t.products, t.customers)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tijara.functions.common import in_date_range, is_cancelled, is_completed, money, percent, round_half_even
@@ -158,6 +158,46 @@ def benchmark_grades(order_lines: DataFrame, customers_df: DataFrame, campaigns_
     return graded.select("store_id", vals["metric"], "value", "grade")
 
 
+def period_leaders(order_lines: DataFrame, products: DataFrame, start_date, end_date, top: int = 3) -> DataFrame:
+    """Who led a period: the ``top`` products by units and by profit, and every category by revenue."""
+    period = (start_date, end_date)
+    dims = product_dims(products).select("store_id", "product_id", "product_name")
+    no_product = F.lit(None).cast("bigint")
+    units = kpis.leaders(kpis.best_products(order_lines, products, *period), top, F.desc("units"), F.asc("product_id"))
+    profit = kpis.leaders(kpis.product_profit(order_lines, products, *period), top,
+                          F.desc_nulls_last("total_profit"), F.asc("product_id"))
+    by_revenue = Window.partitionBy("store_id").orderBy(F.desc("revenue"), F.asc("category"))
+    category = (kpis.revenue_by_category(order_lines, products, *period)
+                .withColumn("rank", F.row_number().over(by_revenue)).withColumn("product_id", no_product))
+
+    def section(df: DataFrame, name: str, label: str, value: str) -> DataFrame:
+        return df.select("store_id", F.lit(name).alias("section"), F.col("rank").cast("int").alias("rank"), "product_id",
+                         F.col(label).alias("name"), F.col(value).cast("double").alias("value"))
+
+    return (section(units, "units", "product_name", "units")
+            .unionByName(section(profit.join(dims, ["store_id", "product_id"], "left"), "profit", "product_name",
+                                 "total_profit"))
+            .unionByName(section(category, "category", "category", "revenue")))
+
+
+def digest_details(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lists behind a store's digest: all categories by revenue, and its unusual months with theirs."""
+    cats = (kpis.revenue_by_category(order_lines, products).groupBy("store_id")
+            .agg(F.array_sort(F.collect_list(F.struct((-F.col("revenue")).alias("order"), "category", "revenue")))
+                 .alias("c")))
+    odd = (forecasting.revenue_anomalies(order_lines, products).where("is_anomaly").groupBy("store_id")
+           .agg(F.array_sort(F.collect_list(F.struct("month", money(F.col("revenue")).alias("revenue")))).alias("m")))
+
+    def listed(entries: str, field: str, kind: str) -> Column:
+        return F.coalesce(F.col(f"{entries}.{field}"), F.array().cast(f"array<{kind}>"))
+
+    return (order_lines.select("store_id").distinct().join(cats, "store_id", "left").join(odd, "store_id", "left")
+            .select("store_id", listed("c", "category", "string").alias("categories"),
+                    listed("c", "revenue", "decimal(18,2)").alias("category_revenue"),
+                    listed("m", "month", "date").alias("unusual_months"),
+                    listed("m", "revenue", "decimal(18,2)").alias("unusual_revenue")))
+
+
 def ml_insights(order_lines: DataFrame, customers_df: DataFrame, products: DataFrame) -> DataFrame:
     """Model insights as (store_id, section, item, detail JSON): anomaly severity, segment
     summary, churn summary and the top three association rules by lift."""
@@ -165,7 +205,6 @@ def ml_insights(order_lines: DataFrame, customers_df: DataFrame, products: DataF
     seg = segments.segment_summary(segments.customer_segments(order_lines, products, customers_df))
     churn = customers.churn_summary(order_lines, products, customers_df)
     rules = baskets.association_rules(order_lines)
-    from pyspark.sql import Window
     w = Window.partitionBy("store_id").orderBy(F.desc("lift"), F.desc("confidence"), "antecedent", "consequent")
     top_rules = rules.withColumn("item", F.row_number().over(w)).where(F.col("item") <= 3)
 
@@ -185,8 +224,8 @@ def period_report(order_lines: DataFrame, products: DataFrame, customers_df: Dat
                   as_of=DEFAULT_AS_OF) -> DataFrame:
     """A named or explicit period's report as (store_id, section, detail JSON) rows.
 
-    Sections: period bounds, metrics, campaigns, model insights over all
-    history, and data limitations.  Explicit dates need both bounds.
+    Sections: metrics, leaders by units, profit and category, campaigns, model
+    insights over all history, and data limitations.  Explicit dates need both bounds.
     """
     if (start_date is None) != (end_date is None):
         raise ValueError("give both start_date and end_date, or neither")
@@ -203,7 +242,11 @@ def period_report(order_lines: DataFrame, products: DataFrame, customers_df: Dat
 
     ins = ml_insights(order_lines, customers_df, products).select(
         "store_id", F.concat(F.lit("ml_"), F.col("section")).alias("section"), label.alias("period"), "detail")
+    led = period_leaders(order_lines, products, start_date, end_date).select(
+        "store_id", F.concat(F.lit("leaders_"), F.col("section")).alias("section"), label.alias("period"),
+        F.to_json(F.struct("rank", "product_id", "name", "value")).alias("detail"))
     return (packed(period_metrics(order_lines, products, customers_df, start_date, end_date), "metrics")
+            .unionByName(led)
             .unionByName(packed(campaigns.period_campaigns(campaigns_df, start_date, end_date), "campaigns"))
             .unionByName(ins)
             .unionByName(packed(report_limitations(order_lines, campaigns_df, products, customers_df,
@@ -217,8 +260,6 @@ def store_digest(order_lines: DataFrame, products: DataFrame, customers_df: Data
     Lists (leaders, peak hours) are cut to their top entries with
     ranked windows before they are collected, so no list grows with the data.
     """
-    from pyspark.sql import Window
-
     dash = kpis.kpi_dashboard(order_lines, products)
     rep = kpis.repeat_purchase_rate(order_lines, customers_df).select("store_id", "repeat_rate")
     best = kpis.best_products(order_lines, products)
@@ -266,6 +307,25 @@ def store_digest(order_lines: DataFrame, products: DataFrame, customers_df: Data
 
 _DONE = "status IN ('completed', 'delivered')"
 
+PERIOD_LEADERS_SQL = f"""
+WITH {PRICED_LINES_CTE},
+l AS (SELECT p.store_id, p.product_id, quantity, value, product_name, category,
+             CAST(d.selling_price - d.cost_price AS DOUBLE) AS margin
+      FROM priced p LEFT JOIN product_dims d ON d.store_id = p.store_id AND d.product_id = p.product_id
+      WHERE {_DONE} AND order_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'),
+u AS (SELECT store_id, product_id, product_name, sum(quantity) AS units,
+             round_even(margin * sum(quantity), 2) AS profit FROM l GROUP BY store_id, product_id, product_name, margin),
+r AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY units DESC, product_id) AS ru,
+             row_number() OVER (PARTITION BY store_id ORDER BY profit DESC NULLS LAST, product_id) AS rp FROM u),
+c AS (SELECT store_id, category, CAST(COALESCE(sum(value), 0) AS DECIMAL(18,2)) AS revenue
+      FROM l WHERE category IS NOT NULL GROUP BY ALL)
+SELECT store_id, 'units' AS section, CAST(ru AS INTEGER) AS rank, product_id, product_name AS name, units AS value
+FROM r WHERE ru <= 3
+UNION ALL SELECT store_id, 'profit', rp, product_id, product_name, profit FROM r WHERE rp <= 3
+UNION ALL SELECT store_id, 'category', row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC, category),
+                 NULL, category, CAST(revenue AS DOUBLE) FROM c
+"""
+
 PERIOD_METRICS_SQL = f"""
 WITH {PRICED_LINES_CTE},
 l AS (SELECT * FROM priced WHERE order_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'),

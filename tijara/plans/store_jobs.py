@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tijara.operators import campaigns, cleaning, customers, inventory, profiles
+from tijara.operators import campaigns, cleaning, customers, inventory, profiles, retention, table_quality
 from tijara.sources import sinks
-from tijara.sources.tables import STORE_TABLES, StoreTables
+from tijara.sources.tables import STORE_TABLES, StoreTables, read_table
 
 
 def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,3 +138,21 @@ def late_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 def platform_trend(spark: SparkSession, folder: str) -> DataFrame:
     t = StoreTables(spark, folder)
     return campaigns.platform_trend(t.campaigns, t.order_lines, t.products)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return retention.cohort_retention(StoreTables(spark, folder).order_lines)
+
+
+def cart_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return retention.cart_recovery(t.carts, t.order_lines, t.products)
+
+
+def margin_safe_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return retention.margin_safe_discounts(t.order_lines, t.products, t.customers)
+
+
+def store_quality_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return table_quality.quality_dashboard({name: read_table(spark, folder, name) for name in STORE_TABLES})
