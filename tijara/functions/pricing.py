@@ -13,7 +13,9 @@ stored null stays null and is skipped by sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tijara.functions.common import EXACT_VALUE, MONEY
@@ -76,6 +78,37 @@ def priced_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     return stored.unionByName(listed).drop("store_has_price")
 
 
+def revenue_by(order_lines: DataFrame, products: DataFrame, keep: Column,
+               grain: dict[str, Column] | None = None, attributes: Sequence[str] = ()) -> DataFrame:
+    """Exact ``value`` of the lines where ``keep`` holds, per store, ``grain`` and product ``attributes``.
+
+    ``valued`` counts the lines that have a value and ``lines`` all kept ones; a
+    group without kept lines has none.  The order lines are scanned once and
+    summed per product both ways, by stored total and by quantity.  Which of the
+    two counts for a store is decided on the final groups, which are few.
+    """
+    grain = grain or {}
+    keep = F.coalesce(keep, F.lit(False))
+    sold = order_lines.groupBy("store_id", "product_id", *[c.alias(n) for n, c in grain.items()]).agg(
+        F.count("total_price").alias("prices"), F.count_if(keep).alias("lines"),
+        F.sum(F.when(keep, F.col("total_price"))).alias("stored"),
+        F.count(F.when(keep, F.col("total_price"))).alias("stored_lines"),
+        F.sum(F.when(keep, F.col("quantity").cast("decimal(18,3)"))).alias("units"),
+        F.count(F.when(keep, F.col("quantity"))).alias("listed_lines"))
+    dims = (product_dims(products).select("store_id", "product_id", "selling_price", *attributes) if attributes
+            else product_prices(products))
+    listed = (F.col("units") * F.coalesce(F.col("selling_price"), F.lit(0).cast(MONEY))).cast(EXACT_VALUE)
+    groups = (sold.join(dims, ["store_id", "product_id"], "left").withColumn("listed", listed)
+              .groupBy("store_id", *grain, *attributes)
+              .agg(*[F.sum(c).alias(c) for c in ("prices", "lines", "stored", "stored_lines", "listed", "listed_lines")]))
+    has_prices = F.sum("prices").over(Window.partitionBy("store_id")) > 0
+    return (groups.withColumn("has_prices", has_prices)
+            .select("store_id", *grain, *attributes, "lines",
+                    F.when(F.col("has_prices"), F.col("stored").cast(EXACT_VALUE))
+                    .otherwise(F.col("listed").cast(EXACT_VALUE)).alias("value"),
+                    F.when(F.col("has_prices"), F.col("stored_lines")).otherwise(F.col("listed_lines")).alias("valued")))
+
+
 def priced_order_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line, repeats kept, with its resolved ``line_value`` in cents."""
     out = priced_lines(order_lines, products)

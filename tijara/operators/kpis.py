@@ -21,7 +21,7 @@ from tijara.functions.common import (
     MONEY, in_date_range, is_cancelled, is_completed, money, percent, round_half_even,
 )
 from tijara.functions.pricing import (
-    PRICED_LINES_CTE, customer_dims, priced_lines, product_dims, product_prices,
+    PRICED_LINES_CTE, customer_dims, priced_lines, product_dims, product_prices, revenue_by,
 )
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -40,17 +40,16 @@ def total_revenue(order_lines: DataFrame, products: DataFrame,
                   start_date=None, end_date=None) -> DataFrame:
     """Completed revenue per store with at least one line; 0 when none in range."""
     keep = is_completed() & in_date_range("order_date", start_date, end_date)
-    return (priced_lines(order_lines, products).groupBy("store_id")
-            .agg(_sum_or_zero(F.when(keep, F.col("value"))).alias("revenue")))
+    return revenue_by(order_lines, products, keep).select(
+        "store_id", money(F.coalesce("value", F.lit(0))).alias("revenue"))
 
 
 def avg_order_value(order_lines: DataFrame, products: DataFrame,
                     start_date=None, end_date=None) -> DataFrame:
     """Mean value of a completed line per store, 2 places half-even; 0 when none."""
     keep = is_completed() & in_date_range("order_date", start_date, end_date)
-    v = F.when(keep, F.col("value"))
-    return (priced_lines(order_lines, products).groupBy("store_id")
-            .agg(round_half_even(_ratio(F.sum(v), F.count(v)), 2).alias("avg_value")))
+    return revenue_by(order_lines, products, keep).select(
+        "store_id", round_half_even(_ratio(F.col("value"), F.col("valued")), 2).alias("avg_value"))
 
 
 def cancellation_rate(order_lines: DataFrame, start_date=None, end_date=None) -> DataFrame:
@@ -62,10 +61,11 @@ def cancellation_rate(order_lines: DataFrame, start_date=None, end_date=None) ->
 
 
 def daily_store_activity(lines: DataFrame) -> DataFrame:
-    """Per store and order_date: largest visitors value, completed and all lines."""
+    """Per store and order_date: largest visitors value, completed, cancelled and all lines."""
     return lines.groupBy("store_id", "order_date").agg(
         F.max("visitors").alias("day_visitors"),
         F.count_if(is_completed()).alias("day_completed"),
+        F.count_if(is_cancelled()).alias("day_cancelled"),
         F.count(F.lit(1)).alias("day_lines"))
 
 
@@ -118,13 +118,9 @@ def revenue_by_category(order_lines: DataFrame, products: DataFrame,
                         start_date=None, end_date=None) -> DataFrame:
     """Completed revenue per category text as stored; unknown or null category dropped."""
     keep = is_completed() & in_date_range("order_date", start_date, end_date)
-    per_product = (priced_lines(order_lines, products).where(keep)
-                   .groupBy("store_id", "product_id").agg(F.sum("value").alias("value")))
-    dims = product_dims(products).select("store_id", "product_id", "category")
-    return (per_product.join(dims, ["store_id", "product_id"])
-            .where(F.col("category").isNotNull())
-            .groupBy("store_id", "category")
-            .agg(money(F.coalesce(F.sum("value"), F.lit(0))).alias("revenue")))
+    return (revenue_by(order_lines, products, keep, attributes=["category"])
+            .where((F.col("lines") > 0) & F.col("category").isNotNull())
+            .select("store_id", "category", money(F.coalesce("value", F.lit(0))).alias("revenue")))
 
 
 def product_profit(order_lines: DataFrame, products: DataFrame,
@@ -143,9 +139,8 @@ def monthly_revenue(order_lines: DataFrame, products: DataFrame,
     """Completed revenue per store and calendar month; empty months are absent."""
     keep = (is_completed() & F.col("order_date").isNotNull()
             & in_date_range("order_date", start_date, end_date))
-    return (priced_lines(order_lines, products).where(keep)
-            .groupBy("store_id", F.trunc("order_date", "month").alias("month"))
-            .agg(money(F.coalesce(F.sum("value"), F.lit(0))).alias("revenue")))
+    return (revenue_by(order_lines, products, keep, {"month": F.trunc("order_date", "month")}).where("lines > 0")
+            .select("store_id", "month", money(F.coalesce("value", F.lit(0))).alias("revenue")))
 
 
 def repeat_purchase_rate(order_lines: DataFrame, customers: DataFrame,
@@ -208,35 +203,27 @@ def kpi_dashboard(order_lines: DataFrame, products: DataFrame,
                   start_date=None, end_date=None) -> DataFrame:
     """One row per store with lines in range: the headline numbers of a dashboard.
 
-    Revenue, average value, cancellation and conversion come from one daily
-    roll-up of the priced lines; the top product from a per-product roll-up;
-    distinct orders and customers from exact distinct counts.
+    Only revenue and average value need prices; cancellation and conversion
+    come from a daily roll-up, the top product from a per-product one, and
+    distinct orders and customers from exact distinct counts of the lines.
     """
-    lines = priced_lines(order_lines, products).where(
-        in_date_range("order_date", start_date, end_date))
-    done = is_completed()
-    daily = lines.groupBy("store_id", "order_date").agg(
-        F.max("visitors").alias("day_visitors"),
-        F.count_if(done).alias("day_completed"),
-        F.count(F.lit(1)).alias("day_lines"),
-        F.count_if(is_cancelled()).alias("day_cancelled"),
-        F.sum(F.when(done, F.col("value"))).alias("day_value"),
-        F.count(F.when(done, F.col("value"))).alias("day_valued"))
-    money_rates = daily.groupBy("store_id").agg(
-        _sum_or_zero(F.col("day_value")).alias("revenue"),
-        round_half_even(_ratio(F.sum("day_value"), F.sum("day_valued")), 2).alias("avg_value"),
-        percent(F.sum("day_cancelled"), F.sum("day_lines"), 2)
-        .alias("cancellation_rate"))
+    inr = in_date_range("order_date", start_date, end_date)
+    lines, done = order_lines.where(inr), is_completed()
+    worth = revenue_by(order_lines, products, done & inr).select(
+        "store_id", money(F.coalesce("value", F.lit(0))).alias("revenue"),
+        round_half_even(_ratio(F.col("value"), F.col("valued")), 2).alias("avg_value"))
+    daily = daily_store_activity(lines)
+    rates = daily.groupBy("store_id").agg(
+        percent(F.sum("day_cancelled"), F.sum("day_lines"), 2).alias("cancellation_rate"))
     conv = conversion_from_daily(daily).select("store_id", F.col("rate").alias("conversion_rate"))
-    units = (lines.where(done).groupBy("store_id", "product_id")
-             .agg(F.sum("quantity").alias("units")))
+    units = completed_units_by_product(order_lines, start_date, end_date)
     top = units.groupBy("store_id").agg(
         F.max(F.struct(F.col("units"), (-F.col("product_id")).alias("neg_id"))).alias("t"))
     top = top.select("store_id", (-F.col("t.neg_id")).alias("top_product_id"))
     distinct = lines.groupBy("store_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"))
-    return (money_rates.join(conv, "store_id").join(top, "store_id", "left")
+    return (rates.join(worth, "store_id").join(conv, "store_id").join(top, "store_id", "left")
             .join(distinct, "store_id")
             .select("store_id", "revenue", "avg_value", "cancellation_rate", "conversion_rate",
                     "top_product_id", "orders", "customers"))

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tijara.functions.common import in_date_range, is_cancelled, is_completed, money, percent, round_half_even
-from tijara.functions.pricing import PRICED_LINES_CTE, priced_lines, product_dims
+from tijara.functions.common import in_date_range, is_completed, money, percent, round_half_even
+from tijara.functions.pricing import PRICED_LINES_CTE, product_dims, revenue_by
 from tijara.operators import baskets, campaigns, customers, forecasting, inventory, kpis, segments
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -46,20 +46,15 @@ def period_metrics(order_lines: DataFrame, products: DataFrame, customers_df: Da
     Stores with customers but no line in the period get a row with
     ``no_data`` true and null metrics.
     """
-    lines = priced_lines(order_lines, products).where(in_date_range("order_date", start_date, end_date))
-    done = is_completed()
-    daily = lines.groupBy("store_id", "order_date").agg(
-        F.max("visitors").alias("day_visitors"),
-        F.count_if(done).alias("day_completed"),
-        F.count(F.lit(1)).alias("day_lines"),
-        F.count_if(is_cancelled()).alias("day_cancelled"),
-        F.sum(F.when(done, F.col("value"))).alias("day_value"),
-        F.count(F.when(done, F.col("value"))).alias("day_valued"))
+    inr, done = in_date_range("order_date", start_date, end_date), is_completed()
+    lines = order_lines.where(inr)
+    daily = kpis.daily_store_activity(lines)
+    worth = revenue_by(order_lines, products, done & inr).select(
+        "store_id", money(F.coalesce("value", F.lit(0))).alias("revenue"),
+        round_half_even(_ratio(F.col("value"), F.col("valued")), 2).alias("avg_value"))
     base = daily.groupBy("store_id").agg(
-        money(F.coalesce(F.sum("day_value"), F.lit(0))).alias("revenue"),
-        round_half_even(_ratio(F.sum("day_value"), F.sum("day_valued")), 2).alias("avg_value"),
         percent(F.sum("day_cancelled"), F.sum("day_lines"), 2).alias("cancellation_rate"),
-        F.sum("day_completed").alias("total_orders"))
+        F.sum("day_completed").alias("total_orders")).join(worth, "store_id")
     conv = kpis.conversion_from_daily(daily).select("store_id", F.col("rate").alias("conversion_rate"))
     buyers = (lines.where(done).groupBy("store_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("store_id").agg(F.count(F.lit(1)).alias("unique_customers"),
