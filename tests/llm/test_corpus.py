@@ -210,6 +210,25 @@ def test_language_of_held_out_documents(spark):
     assert sum(label[w] == ("de" if w < 30 else "es") for w in range(60)) >= 54
 
 
+def test_language_learns_from_untidy_texts(spark):
+    # Made-up labelled texts with blanks at both ends, without words, and columns named like the operation's own.
+    rows = [(4 * i + j, t, lang, "x") for i in range(12) for j, (t, lang) in enumerate(
+        [("  the cat sat on the mat\n\n", "en"), ("\u00a0der Hund lief durch den Wald ", "de"), (" \t", "en"), ("", "de")])]
+    docs = spark.createDataFrame(rows + [(None, None, None, None)], "doc_id long, text string, lang string, language string")
+    for r in language_id.language_report(docs).collect():
+        text = (r.doc_id is not None and rows[r.doc_id][1].strip()) or ""
+        assert r.lang_pred == ("und" if not text else "en" if text.startswith("the") else "de")
+    kept = language_id.keep_identified(docs)
+    assert kept.columns == docs.columns and kept.count() == 24
+    model = language_id.train(docs)
+    for text, lang in (("", "und"), (None, "und"), ("a", None)):
+        alone = spark.createDataFrame([(text,)], "text string")
+        found = language_id.with_language(alone, model).first().language.lang
+        assert found == lang if lang else found in ("de", "en")
+    blank = docs.where("text is null or trim(text) in ('', '\t')")
+    assert {r.lang_pred for r in language_id.language_report(blank).collect()} == {"und"}
+
+
 def test_quality_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))

@@ -41,7 +41,8 @@ def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))  # bytes left in the word
     run, found, place = np.zeros(len(data), dtype=np.uint32), [], []
     for n in range(GRAMS):
-        run[:len(data) - n] = run[:len(data) - n] * np.uint32(0x01000193) + data[n:] + np.uint32(n + 1)
+        left = max(len(data) - n, 0)  # all words together may be shorter than n
+        run[:left] = run[:left] * np.uint32(0x01000193) + data[n:] + np.uint32(n + 1)
         inside = np.nonzero(room > n)[0]
         found.append(run[inside] * np.uint32(0x9E3779B1) >> np.uint32(32 - 17))
         place.append(inside)
@@ -95,13 +96,20 @@ class LanguageModel:
 
 
 def _switched(texts: list[str], labels: np.ndarray, rng: np.random.Generator) -> tuple[list[str], list[np.ndarray]]:
-    """Whole texts, and as many mixed ones made of runs of words from different texts."""
-    split = [t.split() for t in texts]
+    """Whole texts, and as many mixed ones made of runs of words from different texts.
+
+    Blank texts are left out, and words are joined by one space, so that every
+    word keeps its mark when the texts are split again.
+    """
+    split = [[w for w in words if w] for words in pc.utf8_split_whitespace(pa.array(texts, pa.large_string())).to_pylist()]
+    labels = [y for w, y in zip(split, labels) if w]
+    split = [w for w in split if w]
+    texts = [" ".join(w) for w in split]
     out, marks = list(texts), [np.full(len(w), y) for w, y in zip(split, labels)]
     for _ in texts:
         words, own = [], []
         for i in rng.integers(0, len(texts), size=4):
-            start, n = rng.integers(0, max(len(split[i]), 1)), rng.integers(3, 40)
+            start, n = rng.integers(0, len(split[i])), rng.integers(3, 40)
             words += split[i][start:start + n]
             own += [labels[i]] * len(split[i][start:start + n])
         out.append(" ".join(words))
@@ -110,7 +118,7 @@ def _switched(texts: list[str], labels: np.ndarray, rng: np.random.Generator) ->
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Learn from ``text`` and ``lang`` of a bounded sample; None if no row has both.
+    """Learn from ``text`` and ``lang`` of a bounded sample; None if no row has both a word and a language.
 
     About ``sample`` documents of every language are read, chosen by a hash of
     the text, so each language is learned however rare it is.
@@ -128,9 +136,10 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     languages = sorted({r.lang for r in picked} or counts)
     labels = np.array([languages.index(r.lang) for r in picked], dtype=np.int64)
     texts, marks = _switched([r.text for r in picked], labels, np.random.default_rng(7))
+    if not texts:
+        return None
     words = Words.of(pa.array(texts, pa.large_string()))
-    marks = np.concatenate(marks) if marks else np.zeros(0, np.int64)
-    return LanguageModel(languages, crf.fit(words.design(), marks, words.begins(), len(languages), rounds=25, rate=0.1))
+    return LanguageModel(languages, crf.fit(words.design(), np.concatenate(marks), words.begins(), len(languages), rounds=25, rate=0.1))
 
 
 def with_language(documents: DataFrame, model: LanguageModel | None, output: str = "language") -> DataFrame:
