@@ -40,7 +40,8 @@ def export_action_payloads(spark: SparkSession, folder: str) -> DataFrame:
     the written table is returned.
     """
     path = sinks.run_folder(spark, "action_payloads")
-    _payloads(StoreTables(spark, folder)).write.mode("overwrite").partitionBy("store_id").json(path)
+    payloads = sinks.gathered_by_store(_payloads(StoreTables(spark, folder)))
+    payloads.write.mode("overwrite").partitionBy("store_id").json(path)
     written = spark.read.schema("action_key string, kind string, priority int, payload string, "
                                 "store_id string").json(path)
     return written.select("action_key", "kind", "store_id", "priority", "payload")

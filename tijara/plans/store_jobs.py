@@ -107,7 +107,7 @@ def clean_store_orders(spark: SparkSession, folder: str) -> DataFrame:
     lines = StoreTables(spark, folder).order_lines
     root = sinks.run_folder(spark, "clean_store_orders")
     cleaned = cleaning.clean_store_orders(lines)
-    cleaned.write.mode("overwrite").partitionBy("store_id").parquet(f"{root}/order_lines")
+    sinks.gathered_by_store(cleaned).write.mode("overwrite").partitionBy("store_id").parquet(f"{root}/order_lines")
     written = spark.read.schema(cleaned.schema).parquet(f"{root}/order_lines")
     before = lines.groupBy("store_id").agg(F.count(F.lit(1)).alias("rows_before"))
     after = written.groupBy("store_id").agg(F.count(F.lit(1)).alias("rows_after"))

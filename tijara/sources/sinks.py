@@ -45,6 +45,11 @@ def missing_required(columns, table_kind: str) -> list[str]:
     return sorted(c for c in REQUIRED_COLUMNS[table_kind] if c not in have)
 
 
+def gathered_by_store(df: DataFrame) -> DataFrame:
+    """Bring each store's rows together before a write partitioned by store; large stores take several files."""
+    return df.hint("rebalance", F.col("store_id"))
+
+
 def save_store_table(df: DataFrame, path: str, table_kind: str, mode: str = "replace") -> None:
     """Validate the required columns, then replace or append the stores in ``df``.
 
@@ -56,7 +61,7 @@ def save_store_table(df: DataFrame, path: str, table_kind: str, mode: str = "rep
     missing = missing_required(df.columns, table_kind)
     if missing or "store_id" not in df.columns:
         raise ValueError(f"cannot save {table_kind}: missing columns {missing or ['store_id']}")
-    writer = df.write.partitionBy("store_id").option("partitionOverwriteMode", "dynamic")
+    writer = gathered_by_store(df).write.partitionBy("store_id").option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite" if mode == "replace" else "append").parquet(path)
 
 
