@@ -247,3 +247,17 @@ def test_main_text_of_a_page(spark):
     assert got[1].text == ("Big & small news\n\nThe first part of the story is here, and it goes on for a while.\n\n"
                            "The second part ends it, after some more words.")
     assert (got[2].text, got[2].n_chars, got[3].text) == ("", 0, "")
+
+
+def test_a_head_may_lack_its_end_tag(spark):
+    # Made-up pages.
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><p>No scripts</p></noscript><style>p {}</style>\n"
+    story = "<article><h1>Big news</h1><p>The first part of the story is here, and it goes on for a while.</p></article></html>"
+    whole = html_extraction.leaf_blocks(f"{head}</head><body>{story}")
+    assert [text for text, *_ in whole] == ["Big news", "The first part of the story is here, and it goes on for a while."]
+    assert html_extraction.leaf_blocks(f"{head}<body>{story}") == whole
+    assert html_extraction.leaf_blocks(head + story) == html_extraction.leaf_blocks(f"{head}</head>{story}")
+    for start in ("", "<b>", "<a href=/>"):
+        assert [text for text, *_ in html_extraction.leaf_blocks(f"{head}{start}Words<p>More")] == ["Words", "More"]
+    pages = spark.createDataFrame([(1, "u", f"{head}<body>{story}")], "page_id long, url string, html string")
+    assert html_extraction.page_texts(pages).first().text == "\n\n".join(text for text, *_ in whole)

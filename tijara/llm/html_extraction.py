@@ -29,7 +29,7 @@ FEATURES = 1 << 14
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q ruby rt rp "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without an end tag.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template head title svg iframe object select textarea button".split())
 #: What an opening tag closes: the same tag, or one of these, left open.
@@ -77,6 +77,10 @@ class _Blocks(HTMLParser):
         self.links = 0
         if tag in VOID:
             return
+        if tag == "body":
+            self._close("head")
+        elif tag not in HIDDEN and tag != "noframes":
+            self._end_head()
         closes = CLOSES.get(tag, ())
         if self.open and (self.open[-1][0] in closes or self.open[-1][0] == "p"):
             self._pop(len(self.open) - 1)
@@ -88,18 +92,29 @@ class _Blocks(HTMLParser):
         self.hidden -= sum(o[0] in HIDDEN for o in self.open[depth:])
         del self.open[depth:]
 
+    def _close(self, tag: str) -> None:
+        """Close the innermost open element of this name and all inside it."""
+        for depth in range(len(self.open) - 1, -1, -1):
+            if self.open[depth][0] == tag:
+                self._pop(depth)
+                break
+
+    def _end_head(self) -> None:
+        """The end tag of a head may be left out: what cannot stand in a head ends it."""
+        if self.open and self.open[-1][0] == "head":
+            self._pop(len(self.open) - 1)
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(self.links - 1, 0)
         if tag in INLINE or tag in VOID:
             return
         self.end_block()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self._pop(depth)
-                break
+        self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head()
         if not self.hidden:
             self.text.append(data)
             self.linked += len(data) * (self.links > 0)
