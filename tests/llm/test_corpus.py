@@ -261,3 +261,14 @@ def test_a_head_may_lack_its_end_tag(spark):
         assert [text for text, *_ in html_extraction.leaf_blocks(f"{head}{start}Words<p>More")] == ["Words", "More"]
     pages = spark.createDataFrame([(1, "u", f"{head}<body>{story}")], "page_id long, url string, html string")
     assert html_extraction.page_texts(pages).first().text == "\n\n".join(text for text, *_ in whole)
+
+
+def test_language_sample_counts_copies_once(spark, monkeypatch):
+    # Made-up texts: one language is a single text many times over, one has a few texts with copies, one only different texts.
+    rows = [("der Hund lief durch den Wald", "de")] * 300 + [(f"le chat dort {i % 7}", "fr") for i in range(21)]
+    rows += [(f"the cat sat on mat {i}", "en") for i in range(300)]
+    read, switched = [], language_id._switched
+    monkeypatch.setattr(language_id, "_switched", lambda texts, *rest: read.extend(texts) or switched(texts, *rest))
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string").repartition(4), sample=10)
+    assert model.languages == ["de", "en", "fr"]
+    assert len(read) == len(set(read)) == 1 + 10 + 7

@@ -23,7 +23,7 @@ from tijara.llm import crf
 from tijara.llm.common import text_slices
 from tijara.session import ship_package
 
-#: Labelled documents read for training, per language at most (in expectation).
+#: Different labelled texts to learn from, per language; twice as many for languages with few.
 SAMPLE = 100
 FEATURES = 1 << 17
 GRAMS = 4
@@ -120,20 +120,28 @@ def _switched(texts: list[str], labels: np.ndarray, rng: np.random.Generator) ->
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of a bounded sample; None if no row has both a word and a language.
 
-    About ``sample`` documents of every language are read, chosen by a hash of
-    the text, so each language is learned however rare it is.
+    Copies of a text count once.  Of every language the first ``sample`` texts
+    in the order of a hash are read, or twice as many if it has fewer than four
+    times ``sample``, so each language is learned however rare it is.
     """
-    known = labelled.select("text", "lang").where("lang is not null and text is not null")
-    counts = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}  # one row per language
+    known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_key"))
+    counts = {r[0]: r[1] for r in known.select("lang", "_key").distinct().groupBy("lang").count().collect()}  # one row per language
     if not counts:
         return None
+    size = {lang: 2 * sample if n < 4 * sample else sample for lang, n in counts.items()}
     share = F.lit(0.0)
     for lang, n in counts.items():
-        share = F.when(F.col("lang") == lang, min(1.0, 2 * sample / n if n < 4 * sample else sample / n)).otherwise(share)
-    picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).collect()
+        # Hashes are spread evenly only on average: with this many expected, too few is out of the question.
+        share = F.when(F.col("lang") == lang, min(1.0, (2 * size[lang] + 50) / n)).otherwise(share)
+    near = known.where(F.col("_key") / 2.0 ** 64 + 0.5 <= share).groupBy("lang", "_key").agg(F.min("text").alias("text")).collect()
+    picked = []
+    for r in sorted(near, key=lambda r: r["_key"]):
+        if size[r.lang]:
+            size[r.lang] -= 1
+            picked.append(r)
     # A fixed order makes reruns agree.
     picked.sort(key=lambda r: hashlib.md5(r.text.encode("utf-8", "surrogatepass")).digest())
-    languages = sorted({r.lang for r in picked} or counts)
+    languages = sorted(counts)
     labels = np.array([languages.index(r.lang) for r in picked], dtype=np.int64)
     texts, marks = _switched([r.text for r in picked], labels, np.random.default_rng(7))
     if not texts:
