@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tijara.llm import (
-    fingerprints, html_extraction, language_id, line_quality, packing, repeated_text, sharding, simhash,
-    source_mixing, topk_search,
+    fingerprints, html_extraction, language_id, license_scan, line_quality, packing, repeated_text, sharding, simhash,
+    source_mixing, target_sampling, term_divergence, topk_search,
 )
 from tijara.llm.common import read_table
 
@@ -57,3 +57,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return line_quality.quality_report(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    return term_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    return license_scan.license_scan(read_table(spark, folder, "documents"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark texts."""
+    return target_sampling.resample_to_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
