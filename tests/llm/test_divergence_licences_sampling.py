@@ -24,7 +24,7 @@ def _rows() -> list[tuple]:
     texts = [text(rng.randrange(1, 80)) for _ in range(60)] + [text(5000)]
     texts += ["Released under the MIT License.", "mit-license, MIT LICENSE; mit  license mit", "GNU General Public License v3, Apache License",
               "Permission is hereby granted, free of charge, to any other person obtaining a copy of this software and associated files",
-              "Licensed under CC BY-NC 4.0", "general public", None, "", " .,", "mıt lİcense", "a" * 100 + " tail"]
+              "Licensed under CC BY-NC 4.0", "general public", None, "", " .,", "mıt lİcense", "\u212a MIT LICENSE\u212a", "a" * 100 + " tail"]
     rows = [(i, t, ("en", "de", None)[i % 3], f"s{i % 4}" if i % 7 else None, "t", 1, 2, 3) for i, t in enumerate(texts)]
     return rows + [rows[3], rows[61], (None, text(30), "en", "s9", None, None, None, None), (None, text(25), "xx", "s9", None, None, None, None)]
 

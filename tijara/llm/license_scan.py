@@ -16,9 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Characters that end a word: all ASCII characters but letters and digits.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: What separates words: all ASCII characters but letters and digits.
+_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class Template(NamedTuple):
@@ -57,20 +56,26 @@ def _template_pairs(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return pairs.withColumn("hash", F.xxhash64("pair"))
 
 
+def _words(text: Column) -> Column:
+    """Lower-case words.  Templates are ASCII, so the case of other letters does not matter; only the Kelvin sign
+    would turn into an ASCII letter and is replaced before."""
+    lower = F.lower(F.replace(text, F.lit("\u212a"), F.lit("\u00e5")))
+    return F.array_remove(F.split(lower, _BETWEEN), "")
+
+
 def _row_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("_text")]
 
 
 def template_votes(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """Template positions found on every diagonal of every document, as the array ``found``."""
-    words = documents.select(*_row_key(), F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+    words = documents.select(*_row_key(), _words(F.col("text")).alias("words"))
     # The last word has no successor and forms no pair of a template.
     pairs = F.transform("words", lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))
     placed = words.select("doc_id", "_text", F.posexplode(pairs).alias("position", "own"))
-    # Lower case beyond A to Z only adds candidates; the words themselves decide.
-    hits = (placed.withColumn("hash", F.xxhash64(F.lower("own")))
-            .join(F.broadcast(_template_pairs(documents.sparkSession, templates)), "hash")  # a fixed list
-            .where(F.translate("own", _UPPER, _LOWER) == F.col("pair")))
+    # The hash finds candidates, the words themselves decide.  The templates are a fixed list.
+    hits = (placed.withColumnRenamed("own", "pair").withColumn("hash", F.xxhash64("pair"))
+            .join(F.broadcast(_template_pairs(documents.sparkSession, templates)), ["hash", "pair"]))
     return (hits.groupBy("doc_id", "_text", "template", "label", "name", "pairs", (F.col("position") - F.col("at")).alias("diagonal"))
             .agg(F.collect_set("at").alias("found")))
 
@@ -95,7 +100,7 @@ def license_scan(documents: DataFrame, templates: Sequence[Template] = TEMPLATES
     found = judged.groupBy(F.col("doc_id").alias("_id"), "_text").agg(
         F.count(place).alias("n_base"), F.min(place).cast("long").alias("first_word"), F.max(place).cast("long").alias("last_word"),
         F.collect_set(F.when(F.col("name"), F.col("label"))).alias("base"), F.collect_set("label").alias("all"), F.max("share").alias("score"))
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    n_words = F.coalesce(F.size(_words(F.col("text"))), F.lit(0)).cast("long")
     rows = documents.select(*_row_key(), n_words.alias("n_words")).withColumnRenamed("_text", "_own")
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_text")), "left")
     listed = lambda c: F.coalesce(F.array_join(F.array_sort(c), ","), F.lit(""))
