@@ -163,6 +163,7 @@ def group_counts(documents: DataFrame, kept: DataFrame) -> DataFrame:
                .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
     if complete:
         return counted
+    counted = materialize(counted)  # read twice
     rare = counted.where("term IS NOT NULL").join(kept.select("lang", "term"), ["lang", "term"], "left_semi")
     return rare.select(*counted.columns).unionByName(counted.where("term IS NULL"))
 
