@@ -1,6 +1,6 @@
 """Positions of rows in a total order by a distributed radix sort.
 
-Whole-number keys are cut into digits of 16 bits.  Beginning with the least
+Whole-number keys are cut into digits of 12 bits.  Beginning with the least
 significant one, a stable counting sort moves every row to its place: rows are
 counted by digit and block, a running sum over the counts gives each (digit,
 block) its first place, and rows keep their order inside it.  After the most
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tijara.llm.common import broadcast_if_small
 from tijara.session import materialize
 
-DIGIT_BITS = 16
+DIGIT_BITS = 12
 #: Rows that follow one another form a block of up to 2**BLOCK_BITS.
-BLOCK_BITS = 17
+BLOCK_BITS = 14
 
 
 def _counting_pass(rows: DataFrame, digit: Column) -> DataFrame:
