@@ -14,7 +14,7 @@ import pytest
 from tijara.session import build_session
 
 TABLES = ("order_lines", "customers", "products", "campaigns", "carts", "upload_lines",
-          "knowledge", "questions", "chat_messages", "grade_bands", "header_aliases")
+          "knowledge", "questions", "chat_messages", "grade_bands", "header_aliases", "term_vectors")
 
 
 def data_dir(name: str) -> str:

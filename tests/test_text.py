@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_matches_sql
-from tijara.operators import retrieval, text
+from tijara.operators import bilingual_search, retrieval, text, vector_search
 from tijara.plans import text_jobs
 
 CASES = [
     ("tag_message_language", text_jobs.tag_message_language, text.TAG_MESSAGE_LANGUAGE_SQL),
     ("recent_turns", text_jobs.recent_turns, text.RECENT_TURNS_SQL),
     ("section_metadata", text_jobs.section_metadata, retrieval.SECTION_METADATA_SQL),
+    ("cross_language_search", text_jobs.cross_language_search, bilingual_search.CROSS_LANGUAGE_SEARCH_SQL),
 ]
 
 
@@ -55,11 +56,34 @@ def test_chunks_carry_their_section(spark):
     assert retrieval.section_metadata(docs).where("section_no = 1").first().category == "churn"
 
 
-def test_signed_vectors_are_refused(spark):
-    vectors = spark.createDataFrame([(1, 0, [1.0, -0.5])], "doc_id long, chunk_no int, embedding array<double>")
-    asked = spark.createDataFrame([(7, [1.0, 0.0])], "question_id long, embedding array<double>")
-    with pytest.raises(Exception, match="negative"):
-        retrieval.nearest_chunks(vectors, asked, 1, None).collect()
+@pytest.mark.parametrize("threshold", [None, 0.1])
+def test_signed_vectors_match_all_pairs(spark, threshold, monkeypatch):
+    monkeypatch.setattr(vector_search, "PART_ITEMS", 20)
+    monkeypatch.setattr(vector_search, "PART_QUERIES", 7)
+    rng = np.random.default_rng(3)
+    stored = np.concatenate([rng.normal(size=(300, 6)), np.ones((40, 6))])  # many copies of one vector
+    asked = np.concatenate([rng.normal(size=(30, 6)), np.ones((2, 6))])
+    chunks = spark.createDataFrame([(i // 9, i % 9, v.tolist()) for i, v in enumerate(stored)] + [(99, 0, None)],
+                                   "doc_id long, chunk_no int, embedding array<double>")
+    questions = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)], "question_id long, embedding array<double>")
+    got = retrieval.nearest_chunks(chunks, questions, 4, threshold).collect()
+    want = []
+    for q, v in enumerate(asked):
+        best = sorted((-round(1 / (1 + float(((v - s) ** 2).sum())), 12), i // 9, i % 9) for i, s in enumerate(stored))[:4]
+        want += [(q, r, d, c) for r, (s, d, c) in enumerate(best, 1) if threshold is None or -s >= threshold]
+    assert sorted((r.question_id, r["rank"], r.doc_id, r.chunk_no) for r in got) == want
+
+
+def test_an_arabic_question_finds_an_english_section(spark):
+    # Made-up words of two themes, and one that means nothing.
+    words = [(1, "refund", "en", [1.0, 0.1]), (2, "\u0627\u0633\u062a\u0631\u062f\u0627\u062f", "ar", [0.9, 0.0]),
+             (3, "parcel", "en", [-0.1, 1.0]), (4, "the", "en", [0.0, 0.0]), (9, "refund", "ar", [-5.0, 1.0])]
+    terms = spark.createDataFrame(words, "term_id long, term string, lang string, vector array<double>")
+    doc = "## Parcel\nThe parcel\n## Money\n<!-- category: returns | source: parcel parcel -->\nRefund, refund!"
+    knowledge = spark.createDataFrame([(1, doc, "en"), (2, "the", "en")], "doc_id long, text string, lang string")
+    questions = spark.createDataFrame([(7, " \u0627\u0633\u062a\u0631\u062f\u0627\u062f?"), (8, "the")], "question_id long, question string")
+    found = [tuple(r) for r in bilingual_search.cross_language_search(knowledge, questions, terms).collect()]
+    assert [r[:6] for r in found] == [(7, "en", 1, 1, 2, "returns")]
 
 
 def test_chunks_cover_text_within_size(spark, sf001):

@@ -22,6 +22,15 @@ MONEY = DecimalType(18, 2)
 EXACT_VALUE = DecimalType(38, 5)
 
 
+#: A table this long, with narrow rows, is still small enough to send to every executor (a few MB).
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a materialized table of narrow rows for a broadcast join if it has at most ``max_rows``."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def is_completed(status: str | Column = "status") -> Column:
     col = F.col(status) if isinstance(status, str) else status
     return col.isin(*COMPLETED_STATUSES)

@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tijara.functions.common import EXACT_VALUE, MONEY
+from tijara.functions.common import EXACT_VALUE, MONEY, broadcast_if_small
+from tijara.session import materialize
 
 PRODUCT_ATTRS = ("selling_price", "product_name", "category", "cost_price", "stock_quantity")
 
@@ -59,14 +60,13 @@ def store_price_flags(order_lines: DataFrame) -> DataFrame:
 def priced_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines plus ``value`` (exact decimal, unrounded) for every line.
 
-    The per-store flag has one row per store, a size bounded by the number of
-    tenants, so it is broadcast.  Lines of stores that carry totals need no
+    The per-store flags are computed once and broadcast after a check of their
+    number, so lines keep their place.  Lines of stores that carry totals need no
     catalogue at all; only the lines of stores without totals are joined to
     catalogue prices (broadcast when the price table is small, else a
-    sort-merge join of just those lines), so the bulk of the lines is never
-    shuffled for pricing.
+    sort-merge join of just those lines).
     """
-    flags = store_price_flags(order_lines)
+    flags = broadcast_if_small(materialize(store_price_flags(order_lines)))
     tagged = order_lines.join(flags, "store_id", "left").withColumn(
         "store_has_price", F.coalesce(F.col("store_has_price"), F.lit(False)))
     stored = (tagged.where(F.col("store_has_price"))

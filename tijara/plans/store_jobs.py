@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tijara.operators import campaigns, cleaning, customers, inventory, profiles, retention, table_quality
+from tijara.operators import (
+    campaigns, cleaning, customers, inventory, profiles, retention, sales_history, table_quality,
+)
+from tijara.session import materialize
 from tijara.sources import sinks
 from tijara.sources.tables import STORE_TABLES, StoreTables, read_table
 
@@ -156,3 +159,28 @@ def margin_safe_discounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_quality_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return table_quality.quality_dashboard({name: read_table(spark, folder, name) for name in STORE_TABLES})
+
+
+def buyers_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers of every span of months, from a stored summary that later reports can read too."""
+    path = sinks.run_folder(spark, "buyer_summary")
+    sales_history.buyer_summary(StoreTables(spark, folder).order_lines).write.parquet(path)
+    return sales_history.buyers_by_span(spark.read.parquet(path))
+
+
+def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_history.churn_backtest(StoreTables(spark, folder).order_lines)
+
+
+def revenue_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return sales_history.revenue_drivers(t.order_lines, t.products)
+
+
+def data_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Drift of every feature and month; stores and months that drifted are written as retraining alerts."""
+    t = StoreTables(spark, folder)
+    drift = materialize(sales_history.data_drift(t.order_lines, t.products, t.customers))
+    (drift.where("drifted").groupBy("store_id", "month").agg(F.array_sort(F.collect_set("feature")).alias("features"))
+     .write.parquet(sinks.run_folder(spark, "actions/retrain")))
+    return drift
