@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tijara.plans import stream_jobs
 from tijara.sources.tables import ORDER_LINE_COLUMNS
-from tijara.streaming import cart_alerts, daily_revenue, order_load
+from tijara.streaming import cart_alerts, daily_revenue, order_load, sales_rollup
 from tijara.streaming.common import run_available
 
 CASES = [
     ("incremental_order_load", stream_jobs.incremental_order_load, order_load.LOADED_ORDERS_SQL),
     ("stream_daily_store_revenue", stream_jobs.stream_daily_store_revenue, daily_revenue.DAILY_STORE_REVENUE_SQL),
+    ("sales_rollup", stream_jobs.sales_rollup, sales_rollup.SALES_ROLLUP_SQL),
     ("stream_abandoned_cart_alerts", stream_jobs.stream_abandoned_cart_alerts, cart_alerts.CART_ALERTS_SQL),
 ]
 
@@ -58,3 +59,24 @@ def test_restart_adds_no_duplicates(spark):
     assert loaded.count() == 12
     assert loaded.select("order_id").distinct().count() == 12
     assert tuple(loaded.columns) == ORDER_LINE_COLUMNS
+
+
+def test_a_late_total_reprices_earlier_days(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    products = spark.createDataFrame([("s1", 1, 3.0), ("s2", 1, 3.0)], "store_id string, product_id long, p double").select(
+        "store_id", "product_id", F.col("p").cast("decimal(18,2)").alias("selling_price"))
+    t0 = dt.datetime(2025, 6, 2)
+    no_totals = _batch(spark, 0, 4, t0).withColumn("total_price", F.lit(None).cast("decimal(18,2)"))
+    no_totals.write.mode("append").parquet(f"{root}/landing")
+    start = lambda: run_available(sales_rollup.start_sales_rollup(spark, f"{root}/landing", products, f"{root}/sums", f"{root}/ck"))
+    start()
+    revenue = lambda: {(r.store_id, str(r.order_date)): (r.lines, float(r.revenue)) for r in sales_rollup.sales_rollup(spark, f"{root}/sums").collect()}
+    assert revenue() == {("s1", "2025-06-01"): (2, 6.0), ("s2", "2025-06-01"): (2, 6.0)}
+    _batch(spark, 100, 1, t0, late=True).write.mode("append").parquet(f"{root}/landing")  # a line of s2 with a total
+    start()
+    start()
+    assert revenue() == {("s1", "2025-06-01"): (2, 6.0), ("s2", "2025-06-01"): (2, 0.0), ("s2", "2025-01-01"): (1, 10.0)}
+    # A second attempt at a batch, as after a crash, changes nothing.
+    again = spark.read.parquet(f"{root}/sums").where("batch = 0").drop("batch", "attempt")
+    again.write.parquet(f"{root}/sums/batch=0/attempt=zz")
+    assert revenue()["s1", "2025-06-01"] == (2, 6.0)

@@ -20,7 +20,7 @@ both supports with equi-joins on (store_id, items).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tijara.functions.common import is_completed, round_half_even
@@ -128,6 +128,26 @@ def association_rules(order_lines: DataFrame, min_support: float = DEFAULT_MIN_S
                     round_half_even(lift, 3).alias("lift")))
 
 
+def recommend_products(order_lines: DataFrame, rules: DataFrame, limit: int = 5) -> DataFrame:
+    """Up to ``limit`` products that each buyer lacks, by the best rule whose products they all bought.
+
+    ``rules`` come from ``association_rules``.  A buyer meets a rule once for
+    every product of its left side, so a rule applies when it is met as often as
+    that side is long; buyers and rules are never paired otherwise.
+    """
+    bought = materialize(order_lines.where(is_completed()).select("store_id", "customer_id", "product_id").distinct())
+    single = (rules.where(F.size("consequent") == 1)
+              .select("store_id", "antecedent", F.col("consequent")[0].alias("wanted"), "confidence", "lift"))
+    met = (bought.join(single.withColumn("product_id", F.explode("antecedent")), ["store_id", "product_id"])
+           .groupBy("store_id", "customer_id", "antecedent", "wanted", "confidence", "lift").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") == F.size("antecedent")))
+    best = (met.groupBy("store_id", "customer_id", F.col("wanted").alias("product_id")).agg(F.max(F.struct("confidence", "lift")).alias("b"))
+            .join(bought, ["store_id", "customer_id", "product_id"], "left_anti"))
+    order = Window.partitionBy("store_id", "customer_id").orderBy(F.desc("b.confidence"), F.desc("b.lift"), "product_id")
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+            .select("store_id", "customer_id", "rank", "product_id", "b.confidence", "b.lift"))
+
+
 _DONE = "status IN ('completed', 'delivered')"
 
 FREQUENT_ITEMSETS_SQL = f"""
@@ -170,3 +190,14 @@ JOIN fi c ON c.store_id = r.store_id AND c.items = r.consequent
 JOIN st ON st.store_id = r.store_id
 WHERE r.baskets / a.baskets >= 0.1
 """
+
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH rules AS MATERIALIZED ({ASSOCIATION_RULES_SQL}),
+c AS (SELECT store_id, customer_id, list(DISTINCT product_id) AS have FROM order_lines WHERE {_DONE} GROUP BY 1, 2),
+m AS (SELECT c.store_id, c.customer_id, r.consequent[1] AS product_id, r.confidence, r.lift,
+             row_number() OVER (PARTITION BY c.store_id, c.customer_id, r.consequent[1] ORDER BY r.confidence DESC, r.lift DESC) AS n
+      FROM c JOIN rules r ON r.store_id = c.store_id AND len(r.consequent) = 1 AND list_has_all(c.have, r.antecedent)
+      AND NOT list_contains(c.have, r.consequent[1])),
+k AS (SELECT *, row_number() OVER (PARTITION BY store_id, customer_id ORDER BY confidence DESC, lift DESC, product_id) AS rank FROM m WHERE n = 1)
+SELECT store_id, customer_id, CAST(rank AS INTEGER) AS rank, product_id, confidence, lift FROM k WHERE rank <= 5
+"""

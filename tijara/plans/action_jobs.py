@@ -109,3 +109,8 @@ def smart_action_list(spark: SparkSession, folder: str) -> DataFrame:
         actions.abandoned_cart_actions(t.carts, t.products, t.customers),
         campaigns.campaign_action_summary(t.campaigns),
         actions.best_send_time(t.order_lines, segs))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    lines = StoreTables(spark, folder).order_lines
+    return baskets.recommend_products(lines, baskets.association_rules(lines))

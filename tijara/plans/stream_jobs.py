@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tijara.sources import sinks
 from tijara.sources.tables import StoreTables, table_path
 from tijara.streaming import cart_alerts, daily_revenue, order_load
+from tijara.streaming import sales_rollup as rollup
 from tijara.streaming.common import run_available, stream_folder
 
 
@@ -45,3 +46,11 @@ def stream_abandoned_cart_alerts(spark: SparkSession, folder: str) -> DataFrame:
     t = StoreTables(spark, folder)
     run_available(cart_alerts.start_cart_alerts(spark, source, t.products, t.customers, target, f"{base}/checkpoint"))
     return cart_alerts.cart_alerts(spark, target)
+
+
+def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    source = _source(folder, "order_lines")
+    base = stream_folder(spark, "sales_rollup", source)
+    target = f"{sinks.output_root(spark)}/{base.rsplit('/', 1)[1]}/sums"
+    run_available(rollup.start_sales_rollup(spark, source, StoreTables(spark, folder).products, target, f"{base}/checkpoint"))
+    return rollup.sales_rollup(spark, target)

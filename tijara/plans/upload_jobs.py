@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tijara.operators import upload_cleaning as uc
-from tijara.sources import uploads
+from tijara.sources import header_suggestions, uploads
 from tijara.sources.tables import StoreTables
 
 
@@ -46,3 +46,8 @@ def clean_customer_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     t = StoreTables(spark, folder)
     return uc.quality_report(t.upload_lines, t.header_aliases)
+
+
+def suggest_columns(spark: SparkSession, folder: str) -> DataFrame:
+    t = StoreTables(spark, folder)
+    return header_suggestions.suggest_columns(t.upload_lines, t.header_aliases)
