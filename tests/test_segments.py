@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tijara.operators import segments
+from tijara.operators import churn_model, segments
 from tijara.plans import action_jobs
 
 
@@ -56,3 +56,35 @@ def test_action_list_and_send_times(spark, sf001):
     assert {"restock", "winback", "vip_offer", "abandoned_cart", "campaign", "send_time"} <= kinds
     times = action_jobs.best_send_time(spark, sf001).collect()
     assert all(0 <= r.hour <= 23 and r.label == f"{r.hour:02d}:00" for r in times)
+
+
+def test_a_bad_first_start_is_outdone(spark):
+    # Made-up points: two groups of equal spend that the spend tertiles cannot tell apart, and a far third one.
+    groups = [((0.0, 0.0), 30), ((0.0, 9.0), 30), ((9.0, 0.0), 4)]
+    points = [("s", 100 * g + i, [spend, other + i * 1e-3, 0.0, 0.0]) for g, ((spend, other), n) in enumerate(groups) for i in range(n)]
+    got = segments.kmeans_segments(spark.createDataFrame(points, "store_id string, customer_id long, z array<double>")).collect()
+    assert len({(r.customer_id // 100, r.cluster) for r in got}) == 3
+
+
+def test_churn_model_ranks_better_than_recency(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    bought = churn_model.purchase_days(lines)
+    model = churn_model.train(bought)
+    found = churn_model.predict(bought, model).cache()
+    assert churn_model.ranking_quality(found, "probability") > churn_model.ranking_quality(found, "since_last") + 0.02
+    # Later lines decide who churned, never the prediction.
+    known = bought.where(F.col("day") <= F.lit(model.as_of))
+    blind = churn_model.predict(known, churn_model.train(known))
+    assert blind.where("NOT churned").count() == 0
+    both = found.join(blind.withColumnRenamed("probability", "p"), ["store_id", "customer_id"])
+    assert both.count() == found.count() and both.where("abs(p - probability) > 1e-6").count() == 0
+
+
+def test_churn_without_history(spark):
+    # Made-up lines of one customer who has bought only once.
+    lines = spark.createDataFrame([("s", 1, dt.date(2025, 9, 2), "completed")], "store_id string, customer_id long, order_date date, status string")
+    bought = churn_model.purchase_days(lines)
+    model = churn_model.train(bought)
+    assert model.fitted is None
+    row = churn_model.predict(bought, model).first()
+    assert row.churned and 0 < row.probability < 1

@@ -7,11 +7,12 @@ Regular, Dormant.
 
 The clustering is Lloyd's algorithm written as DataFrame steps so that every
 store is fitted in the same pass and no store's customers ever sit in one
-task: the centroids (three per store, so bounded by the number of stores)
-are broadcast, each customer computes its three distances and picks the
+task: each customer computes its distances to the store's three centroids and picks the
 nearest, and a grouped average per (store, cluster) gives the next centroids.
-Initial centroids are the mean points of each store's spend tertiles, which
-are deterministic.  Points are checkpointed once and centroids every iteration, so
+Ten starts run side by side, with the start's number as one more key: the mean
+points of the store's spend tertiles, and nine picks of three customers by the
+hash of their id.  After a few steps the start with the smallest total distance
+goes on until its centroids settle.  Everything is deterministic.  Points are checkpointed once and centroids every iteration, so
 the loop keeps a short lineage and survives lost executors.
 """
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tijara.functions.common import round_half_even
+from tijara.functions.common import broadcast_if_small, round_half_even
 from tijara.operators.customers import customer_features
 from tijara.session import materialize
 
@@ -29,6 +30,9 @@ SEGMENT_NAMES = ("VIP", "Regular", "Dormant")
 K = 3
 # Squared distance, in standard deviations, below which a centre counts as settled.
 TOLERANCE = 1e-8
+STARTS = 10
+# Steps that every start takes before the best one is chosen.
+TRIAL_STEPS = 6
 
 
 def _dist2(point: Column, centre: Column) -> Column:
@@ -78,43 +82,60 @@ def _initial_centroids(points: DataFrame) -> DataFrame:
                     .alias("centres")))
 
 
+def _all_starts(points: DataFrame) -> DataFrame:
+    """(store_id, start, centres) for every start; start 0 has the spend tertiles."""
+    picks = [F.array(*[F.min_by("z", F.xxhash64("customer_id", F.lit(start * K + j))) for j in range(K)]).alias(f"s{start}")
+             for start in range(1, STARTS)]
+    picked = points.groupBy("store_id").agg(*picks)
+    return (_initial_centroids(points).join(picked, "store_id")
+            .select("store_id", F.posexplode(F.array("centres", *[f"s{i}" for i in range(1, STARTS)])).alias("start", "centres")))
+
+
 def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Nearest centre per point; ties go to the lower cluster number."""
-    joined = points.join(centres, "store_id")
+    """Nearest centre per point and start with its squared distance; ties go to the lower cluster number."""
+    joined = points.join(broadcast_if_small(centres), "store_id")
     dists = F.array(*[F.struct(_dist2(F.col("z"), F.col("centres")[j]).alias("d"), F.lit(j).alias("cluster"))
                       for j in range(K)])
-    return joined.select("store_id", "customer_id", "z", "centres",
-                         F.array_min(dists)["cluster"].alias("cluster"))
+    return (joined.withColumn("nearest", F.array_min(dists))
+            .select("store_id", "start", "customer_id", "z", F.col("nearest.cluster").alias("cluster"), F.col("nearest.d").alias("distance")))
 
 
 def _update(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """Mean of each cluster's points; an empty cluster keeps its previous centre."""
-    means = assigned.groupBy("store_id", "cluster").agg(
+    means = assigned.groupBy("store_id", "start", "cluster").agg(
         *[F.avg(F.col("z")[i]).alias(f"m{i}") for i in range(len(SEGMENT_FEATURES))])
-    packed = means.groupBy("store_id").agg(F.map_from_entries(F.collect_list(F.struct(
+    packed = means.groupBy("store_id", "start").agg(F.map_from_entries(F.collect_list(F.struct(
         "cluster", F.array(*[F.col(f"m{i}") for i in range(len(SEGMENT_FEATURES))])))).alias("means"))
-    return (centres.join(packed, "store_id", "left")
-            .select("store_id", F.array(*[F.coalesce(F.col("means")[j], F.col("centres")[j]) for j in range(K)])
+    return (centres.join(packed, ["store_id", "start"], "left")
+            .select("store_id", "start", F.array(*[F.coalesce(F.col("means")[j], F.col("centres")[j]) for j in range(K)])
                     .alias("new_centres"), "centres"))
 
 
+def _step(points: DataFrame, centres: DataFrame) -> tuple[DataFrame, float | None]:
+    """The next centres and the farthest that any of them moved."""
+    step = materialize(_update(_assign(points, centres), centres))
+    moved = F.greatest(*[_dist2(F.col("new_centres")[j], F.col("centres")[j]) for j in range(K)])
+    return step.select("store_id", "start", F.col("new_centres").alias("centres")), step.select(F.max(moved)).first()[0]
+
+
 def kmeans_segments(points: DataFrame) -> DataFrame:
     """Cluster number per customer from Lloyd iterations for all stores at once, until every centre settles."""
     points = materialize(points)
-    centres = materialize(_initial_centroids(points))
-    while True:
-        step = materialize(_update(_assign(points, centres), centres))
-        shift = step.select(F.max(F.greatest(*[_dist2(F.col("new_centres")[j], F.col("centres")[j])
-                                               for j in range(K)])).alias("s")).first()["s"]
-        centres = step.select("store_id", F.col("new_centres").alias("centres"))
-        if shift is None or shift <= TOLERANCE:
-            break
+    centres, moved = materialize(_all_starts(points)), None
+    for _ in range(TRIAL_STEPS):
+        centres, moved = _step(points, centres)
+    # Rounded, so that starts that reached the same clusters tie and the first one wins.
+    totals = _assign(points, centres).groupBy("store_id", "start").agg(F.round(F.sum("distance"), 6).alias("total"))
+    best = totals.groupBy("store_id").agg(F.min(F.struct("total", "start")).alias("b")).select("store_id", F.col("b.start").alias("start"))
+    centres = materialize(centres.join(best, ["store_id", "start"], "left_semi"))
+    while moved is not None and moved > TOLERANCE:
+        centres, moved = _step(points, centres)
     return _assign(points, centres).select("store_id", "customer_id", "cluster")
 
 
 def customer_segments(order_lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every buying customer of stores with 3+ buyers, with cluster and segment name."""
-    feats = customer_features(order_lines, products, customers)
+    feats = materialize(customer_features(order_lines, products, customers))
     clusters = kmeans_segments(standardised_features(feats))
     labelled = clusters.join(feats, ["store_id", "customer_id"])
     means = labelled.groupBy("store_id", "cluster").agg(
