@@ -26,7 +26,7 @@ from tijara.llm.perfect_hash import PerfectHash, Vocabulary, shard_of
 from tijara.session import materialize, ship_package
 
 #: Terms sent to the workers, and the longest of them.
-SENT_TERMS, SENT_BYTES = 1 << 18, 64
+SENT_TERMS, SENT_BYTES = 1 << 19, 64
 SHARD_TERMS = 1 << 15
 #: Text read at once, terms held before they are handed on, and dense slots of one task.
 SLICE_BYTES, HELD_TERMS, DENSE_SLOTS = 1 << 24, 1 << 17, 1 << 22
