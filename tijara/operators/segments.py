@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tijara.functions.common import broadcast_if_small, round_half_even
+from tijara.functions.common import BROADCAST_ROWS, round_half_even
 from tijara.operators.customers import customer_features
 from tijara.session import materialize
 
@@ -31,12 +31,13 @@ K = 3
 # Squared distance, in standard deviations, below which a centre counts as settled.
 TOLERANCE = 1e-8
 STARTS = 10
-# Steps that every start takes before the best one is chosen.
-TRIAL_STEPS = 6
+# Steps taken in one job, and such rounds before the best start is chosen.
+STEPS, TRIAL_ROUNDS = 2, 3
 
 
 def _dist2(point: Column, centre: Column) -> Column:
-    return F.aggregate(F.zip_with(point, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    parts = [(point[i] - centre[i]) * (point[i] - centre[i]) for i in range(len(SEGMENT_FEATURES))]
+    return sum(parts[1:], parts[0])
 
 
 def standardised_features(features: DataFrame) -> DataFrame:
@@ -93,27 +94,31 @@ def _all_starts(points: DataFrame) -> DataFrame:
 
 def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Nearest centre per point and start with its squared distance; ties go to the lower cluster number."""
-    joined = points.join(broadcast_if_small(centres), "store_id")
+    joined = points.join(centres, "store_id")
     dists = F.array(*[F.struct(_dist2(F.col("z"), F.col("centres")[j]).alias("d"), F.lit(j).alias("cluster"))
                       for j in range(K)])
     return (joined.withColumn("nearest", F.array_min(dists))
-            .select("store_id", "start", "customer_id", "z", F.col("nearest.cluster").alias("cluster"), F.col("nearest.d").alias("distance")))
-
-
-def _update(assigned: DataFrame, centres: DataFrame) -> DataFrame:
-    """Mean of each cluster's points; an empty cluster keeps its previous centre."""
-    means = assigned.groupBy("store_id", "start", "cluster").agg(
-        *[F.avg(F.col("z")[i]).alias(f"m{i}") for i in range(len(SEGMENT_FEATURES))])
-    packed = means.groupBy("store_id", "start").agg(F.map_from_entries(F.collect_list(F.struct(
-        "cluster", F.array(*[F.col(f"m{i}") for i in range(len(SEGMENT_FEATURES))])))).alias("means"))
-    return (centres.join(packed, ["store_id", "start"], "left")
-            .select("store_id", "start", F.array(*[F.coalesce(F.col("means")[j], F.col("centres")[j]) for j in range(K)])
-                    .alias("new_centres"), "centres"))
-
-
-def _step(points: DataFrame, centres: DataFrame) -> tuple[DataFrame, float | None]:
-    """The next centres and the farthest that any of them moved."""
-    step = materialize(_update(_assign(points, centres), centres))
+            .select("store_id", "start", "customer_id", "z", "centres", F.col("nearest.cluster").alias("cluster"), F.col("nearest.d").alias("distance")))
+
+
+def _update(assigned: DataFrame) -> DataFrame:
+    """Mean of each cluster's points as ``new_centres``; an empty cluster keeps its previous centre."""
+    cells = [(j, i) for j in range(K) for i in range(len(SEGMENT_FEATURES))]
+    sums = assigned.groupBy("store_id", "start").agg(
+        *[F.avg(F.when(F.col("cluster") == j, F.col("z")[i])).alias(f"n{j}{i}") for j, i in cells],
+        *[F.max(F.col("centres")[j][i]).alias(f"o{j}{i}") for j, i in cells])
+    packed = lambda value: F.array(*[F.array(*[value(j, i) for i in range(len(SEGMENT_FEATURES))]) for j in range(K)])
+    return sums.select("store_id", "start", packed(lambda j, i: F.coalesce(f"n{j}{i}", f"o{j}{i}")).alias("new_centres"),
+                       packed(lambda j, i: F.col(f"o{j}{i}")).alias("centres"))
+
+
+def _round(points: DataFrame, centres: DataFrame, few: bool) -> tuple[DataFrame, float | None]:
+    """The centres after some steps, and the farthest that any of them moved in the last one."""
+    send = F.broadcast if few else lambda df: df
+    for _ in range(STEPS):
+        step = _update(_assign(points, send(centres)))
+        centres = step.select("store_id", "start", F.col("new_centres").alias("centres"))
+    step = materialize(step)
     moved = F.greatest(*[_dist2(F.col("new_centres")[j], F.col("centres")[j]) for j in range(K)])
     return step.select("store_id", "start", F.col("new_centres").alias("centres")), step.select(F.max(moved)).first()[0]
 
@@ -122,14 +127,15 @@ def kmeans_segments(points: DataFrame) -> DataFrame:
     """Cluster number per customer from Lloyd iterations for all stores at once, until every centre settles."""
     points = materialize(points)
     centres, moved = materialize(_all_starts(points)), None
-    for _ in range(TRIAL_STEPS):
-        centres, moved = _step(points, centres)
+    few = centres.count() <= BROADCAST_ROWS
+    for _ in range(TRIAL_ROUNDS):
+        centres, moved = _round(points, centres, few)
     # Rounded, so that starts that reached the same clusters tie and the first one wins.
     totals = _assign(points, centres).groupBy("store_id", "start").agg(F.round(F.sum("distance"), 6).alias("total"))
     best = totals.groupBy("store_id").agg(F.min(F.struct("total", "start")).alias("b")).select("store_id", F.col("b.start").alias("start"))
     centres = materialize(centres.join(best, ["store_id", "start"], "left_semi"))
     while moved is not None and moved > TOLERANCE:
-        centres, moved = _step(points, centres)
+        centres, moved = _round(points, centres, few)
     return _assign(points, centres).select("store_id", "customer_id", "cluster")
 
 
