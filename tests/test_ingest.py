@@ -109,6 +109,8 @@ def test_orders_without_prices_use_the_batch_catalogue(spark):
     rows = [("uploads/s7/2025-01-02_orders_1.csv", 1, "order_id,customer_id,product_id,quantity,order_date,status"),
             ("uploads/s7/2025-01-02_orders_1.csv", 2, "1,5,10,2,2025-01-01,completed"),
             ("uploads/s7/2025-01-02_orders_1.csv", 3, "2,5,11,1,2025-01-01,completed"),
+            ("uploads/s7/2025-01-03_orders_2.csv", 1, "order_id,customer_id,product_id,quantity,order_date,status,Price"),
+            ("uploads/s7/2025-01-03_orders_2.csv", 2, "3,5,10,2,2025-01-01,completed,4.00"),
             ("uploads/s7/2025-01-02_products_1.csv", 1, "product_id,product_name,selling_price"),
             ("uploads/s7/2025-01-02_products_1.csv", 2, "10,Lamp,12.50")]
     lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
@@ -122,6 +124,7 @@ def test_orders_without_prices_use_the_batch_catalogue(spark):
     assert all(m.success for m in manifest.values())
     got = {r.order_id: r.total_price for r in spark.read.parquet(f"{out}/order_lines").collect()}
     assert float(got[1]) == 25.0 and got[2] is None
+    assert float(got[3]) == 8.0  # the file's own unit price
 
 
 def test_workbook_orders_take_one_price_source(spark):

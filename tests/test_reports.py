@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
+from tijara.operators import forecasting
 from tijara.plans import report_jobs, reports
 
 
@@ -71,3 +73,24 @@ def test_digest_one_row_per_store(spark, sf001):
     rows = d.collect()
     assert len(rows) == len({r.store_id for r in rows})
     assert all(r.top_products is None or len(r.top_products) <= 5 for r in rows)
+
+
+def test_a_failing_section_leaves_the_others(spark):
+    # Made-up stores, one section that works and one that fails while it runs.
+    stores = spark.createDataFrame([("a",), ("b",)], "store_id string")
+    good = lambda: stores.select("store_id", F.lit(1).alias("item"), F.lit("{}").alias("detail"))
+    bad = lambda: stores.select("store_id", F.lit(1).alias("item"), F.raise_error(F.lit("broken series")).cast("string").alias("detail"))
+    rows = reports.independent_sections(stores, {"good": good, "bad": bad}).collect()
+    assert sorted((r.store_id, r.section) for r in rows) == [("a", "bad"), ("a", "good"), ("b", "bad"), ("b", "good")]
+    assert all(("broken series" in json.loads(r.detail)["error"]) == (r.section == "bad") for r in rows if r.section == "bad")
+
+
+def test_a_failing_series_reports_its_error():
+    # Made-up series: one store's revenue cannot be read.
+    def fit(pdf):
+        return pdf[["store_id"]].assign(score=float(pdf["revenue"].iloc[0]))
+
+    whole = forecasting.errors_as_rows(fit, ["store_id"])
+    assert whole(pd.DataFrame({"store_id": ["a"], "revenue": ["2.5"]})).to_dict("records") == [{"store_id": "a", "score": 2.5, "error": None}]
+    (row,) = whole(pd.DataFrame({"store_id": ["b"], "revenue": ["x"]})).to_dict("records")
+    assert row["store_id"] == "b" and row["error"].startswith("ValueError")

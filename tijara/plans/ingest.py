@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tijara.functions.common import MONEY
 from tijara.functions.pricing import product_prices
 from tijara.operators import upload_cleaning as uc
+from tijara.plans.workbook_orders import UNIT_PRICES, with_unit_prices
 from tijara.sources import sinks, uploads
 from tijara.session import materialize
 from tijara.sources.tables import STORE_TABLES, StoreTables, read_table
@@ -29,28 +30,35 @@ def uploaded_at(path) -> F.Column:
 
 
 def price_from_batch(orders: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fill total_price of orders files that have no price column from the batch's catalogue.
+    """Fill total_price of orders files that have no total from one unit price each.
 
-    An orders file whose header maps no total_price gets quantity x the
-    selling price of the same store's products uploaded in the batch (the
-    largest among repeated product ids); without such a price it stays null.
-    Files that carry total_price keep their values, nulls included.
+    ``catalog`` has the files' mappings with their unit prices.  A file's own
+    ``price`` column comes first, then its ``selling_price``, then the selling price
+    of the same store's products uploaded in the batch (the largest among repeated
+    product ids); without any it stays null.  Files that carry total_price keep
+    their values, nulls included.
     """
-    has_total = (catalog.where(F.col("table_name") == "orders")
-                 .select("file_path", F.map_contains_key("mapping", "total_price").alias("has_total")))
+    has = lambda c: F.map_contains_key("mapping", c)
+    source = F.when(has("total_price"), "total")
+    for name in UNIT_PRICES:
+        source = source.when(has(name), name)
+    sources = catalog.select("file_path", source.otherwise("listed").alias("source"))
     prices = product_prices(products.select("store_id", "product_id", "selling_price"))
-    derived = (F.col("quantity").cast("decimal(18,3)") * F.col("selling_price")).cast(MONEY)
-    return (orders.join(has_total, "file_path", "left").join(prices, ["store_id", "product_id"], "left")
-            .withColumn("total_price", F.when(F.coalesce(F.col("has_total"), F.lit(True)), F.col("total_price"))
-                        .otherwise(derived))
-            .drop("has_total", "selling_price"))
+    unit = (F.when(F.col("source") == "price", F.col("price")).when(F.col("source") == "selling_price", F.col("selling_price"))
+            .otherwise(F.col("listed")))
+    derived = (F.col("quantity").cast("decimal(18,3)") * unit).cast(MONEY)
+    return (orders.join(sources, "file_path", "left").join(prices.withColumnRenamed("selling_price", "listed"), ["store_id", "product_id"], "left")
+            .withColumn("total_price", F.when(F.coalesce(F.col("source"), F.lit("total")) == "total", F.col("total_price")).otherwise(derived))
+            .drop("source", "listed", *UNIT_PRICES))
 
 
 def save_uploads(upload_lines: DataFrame, header_aliases: DataFrame, catalog: DataFrame, warehouse: str,
                  mode: str = "replace") -> DataFrame:
     """Clean the files of ``catalog`` by their mapping and save them under ``warehouse``; rows saved per file."""
     cleaned = {kind: uc.clean_uploads(upload_lines, header_aliases, kind, catalog=catalog) for kind in UPLOAD_KINDS}
-    cleaned["orders"] = (price_from_batch(cleaned["orders"], cleaned["products"], catalog)
+    orders = materialize(with_unit_prices(upload_lines, catalog))
+    cleaned["orders"] = (price_from_batch(uc.clean_uploads(upload_lines, header_aliases, "unit_priced_orders", catalog=orders),
+                                          cleaned["products"], orders)
                          .withColumn("uploaded_at", uploaded_at(F.col("file_path"))))
     saved = None
     for kind in UPLOAD_KINDS:

@@ -8,6 +8,7 @@ section tables, and its packed form is one JSON document per section row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tijara.functions.common import in_date_range, is_completed, money, percent, round_half_even
 from tijara.functions.pricing import PRICED_LINES_CTE, product_dims, revenue_by
 from tijara.operators import baskets, campaigns, customers, forecasting, inventory, kpis, segments
+from tijara.session import materialize
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 DEFAULT_PERIOD = ("2025-01-01", "2025-12-31")
@@ -193,25 +195,50 @@ def digest_details(order_lines: DataFrame, products: DataFrame) -> DataFrame:
                     listed("m", "revenue", "decimal(18,2)").alias("unusual_revenue")))
 
 
+def independent_sections(stores: DataFrame, sections: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """(store_id, section, item, detail) of all sections; one that fails reports its error for every store instead.
+
+    Each section is computed on its own, so a failure cannot take others with it.
+    """
+    report = None
+    for name, build in sections.items():
+        try:
+            part = materialize(build())
+        except Exception as error:
+            detail = F.to_json(F.struct(F.lit(f"{type(error).__name__}: {error}"[:500]).alias("error")))
+            part = stores.select("store_id", F.lit(None).cast("int").alias("item"), detail.alias("detail"))
+        part = part.select("store_id", F.lit(name).alias("section"), "item", "detail")
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 def ml_insights(order_lines: DataFrame, customers_df: DataFrame, products: DataFrame) -> DataFrame:
     """Model insights as (store_id, section, item, detail JSON): anomaly severity, segment
-    summary, churn summary and the top three association rules by lift."""
-    sev = forecasting.anomaly_severity(forecasting.revenue_anomalies(order_lines, products))
-    seg = segments.segment_summary(segments.customer_segments(order_lines, products, customers_df))
-    churn = customers.churn_summary(order_lines, products, customers_df)
-    rules = baskets.association_rules(order_lines)
-    w = Window.partitionBy("store_id").orderBy(F.desc("lift"), F.desc("confidence"), "antecedent", "consequent")
-    top_rules = rules.withColumn("item", F.row_number().over(w)).where(F.col("item") <= 3)
+    summary, churn summary and the top three association rules by lift.
 
-    def section(df: DataFrame, name: str, item) -> DataFrame:
+    A store whose series cannot be scored has its error in place of anomalies.
+    """
+    def packed(df: DataFrame, item: Column) -> DataFrame:
         cols = [c for c in df.columns if c not in ("store_id", "item")]
-        return df.select("store_id", F.lit(name).alias("section"), item.cast("int").alias("item"),
-                         F.to_json(F.struct(*cols)).alias("detail"))
-
-    return (section(sev, "anomalies", F.month("month") + 100 * F.year("month"))
-            .unionByName(section(seg, "segments", F.lit(None)))
-            .unionByName(section(churn, "churn", F.lit(None)))
-            .unionByName(section(top_rules, "basket_rules", F.col("item"))))
+        return df.select("store_id", item.cast("int").alias("item"), F.to_json(F.struct(*cols)).alias("detail"))
+
+    def anomalies() -> DataFrame:
+        flags = materialize(forecasting.revenue_anomalies(order_lines, products, with_errors=True))
+        severity = forecasting.anomaly_severity(flags.where("error IS NULL").drop("error"))
+        return (packed(severity, F.month("month") + 100 * F.year("month"))
+                .unionByName(packed(flags.where("error IS NOT NULL").select("store_id", "error"), F.lit(None))))
+
+    def rules() -> DataFrame:
+        w = Window.partitionBy("store_id").orderBy(F.desc("lift"), F.desc("confidence"), "antecedent", "consequent")
+        ranked = baskets.association_rules(order_lines).withColumn("item", F.row_number().over(w))
+        return packed(ranked.where(F.col("item") <= 3), F.col("item"))
+
+    return independent_sections(order_lines.select("store_id").distinct(), {
+        "anomalies": anomalies,
+        "segments": lambda: packed(segments.segment_summary(segments.customer_segments(order_lines, products, customers_df)), F.lit(None)),
+        "churn": lambda: packed(customers.churn_summary(order_lines, products, customers_df), F.lit(None)),
+        "basket_rules": rules,
+    })
 
 
 def period_report(order_lines: DataFrame, products: DataFrame, customers_df: DataFrame,
