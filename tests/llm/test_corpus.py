@@ -144,8 +144,12 @@ def test_token_ids_equal_the_tokenizer_library():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [r[1] or "" for r in _rows()] + ["a  b", " a\n b\t c ", "don't  stop  now", "x  y", "1 000 €!", "\n\n", "a \nb"]
+    # Made-up texts with very long white space, and with the name of a special token as ordinary text.
+    texts += ["a" + " " * 20000 + "b" + "\n" * 15000 + "c" + " \t" * 9000, " " * 12000, "\n" * 1_500_000 + " x", "end <|endoftext|> start"]
     flat, counts = packing.tokenizer(path).encode(pa.array(texts))
-    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     assert counts.tolist() == [len(w) for w in want]
     assert flat.tolist() == [i for w in want for i in w]
 

@@ -32,6 +32,8 @@ END_OF_DOCUMENT = 0
 SLICE_BYTES = 4 << 20
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the split pattern would run out of stack while it looks for its end.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 _MIXED_SPACE = re.compile(r"\s[^\S ]|[^\S ]\s|  ")
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -58,6 +60,7 @@ class ByteTokenizer:
             with open(path, "rb") as f:
                 ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         self._encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._merge = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     @staticmethod
     def _ranks(path: str) -> dict[bytes, int]:
@@ -70,6 +73,15 @@ class ByteTokenizer:
         spelled |= {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
         return {bytes(spelled[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
 
+    def _encode_whole(self, text: str) -> list[int]:
+        """Ids of one text.  Long white space is split by hand: its last character belongs to what follows."""
+        ids, done = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += self._encode(text[done:space.start()]) + self._merge(text[space.start():end])
+            done = end
+        return ids + self._encode(text[done:])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text.
 
@@ -94,7 +106,7 @@ class ByteTokenizer:
         if all(plain):
             return flat, counts
         ends = np.cumsum(counts)
-        parts = [flat[e - n:e] if p else np.array(self._encode(t.as_py()), dtype=np.uint32)
+        parts = [flat[e - n:e] if p else np.array(self._encode_whole(t.as_py()), dtype=np.uint32)
                  for p, t, e, n in zip(plain, texts, ends, counts)]
         return np.concatenate(parts), np.array([len(p) for p in parts])
 
