@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: A table this long is still small enough to send to every executor (a few MB of narrow rows).
@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct, so that columns added beside it cannot clash with their names."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
 
@@ -65,10 +70,17 @@ def word_runs(data: bytes, overlap: int, block: int = 1 << 22) -> Iterator[list[
         start = end
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a record batch into runs of rows with about ``max_bytes`` of text each."""
-    lengths = batch.column(batch.schema.get_field_index(column))
-    lengths = pa.compute.fill_null(pa.compute.binary_length(lengths), 0).to_pylist()
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int, line_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch into runs of rows with about ``max_bytes`` of text each.
+
+    Every line break counts as ``line_bytes`` more.  Larger texts stand alone.
+    """
+    texts = batch.column(batch.schema.get_field_index(column))
+    lengths = pa.compute.fill_null(pa.compute.binary_length(texts), 0).cast(pa.int64())
+    if line_bytes:
+        breaks = pa.compute.fill_null(pa.compute.count_substring(texts, "\n"), 0).cast(pa.int64())
+        lengths = pa.compute.add(lengths, pa.compute.multiply(breaks, line_bytes))
+    lengths = lengths.to_pylist()
     start = held = 0
     for i, n in enumerate(lengths):
         if held and held + n > max_bytes:

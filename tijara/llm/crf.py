@@ -10,13 +10,14 @@ forward-backward marginals are exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 import numpy as np
 
 LANE = 128
+Part = TypeVar("Part")
 
 
 class Design(Protocol):
@@ -85,6 +86,33 @@ class Chain:
         """Probability of every label at every position; ``begins`` marks the starts of sequences."""
         return _forward_backward(scores, begins, self.pairs, self.first)[0]
 
+    def long_marginals(self, parts: Sequence[Part], scores: Callable[[Part], np.ndarray]) -> Iterator[np.ndarray]:
+        """Exact marginals of one very long sequence, given and returned in parts.
+
+        What later parts say about a part's last label is found from the end
+        backwards, what earlier ones say about its first label on the way
+        forwards.  ``scores`` is called twice for a part, so that only one part
+        is held at a time.  No part is empty.
+        """
+        step = np.exp(self.pairs)
+        after = [np.ones(len(self.first))]
+        for part in reversed(parts[1:]):
+            start = self._part(scores(part), np.zeros_like(self.first), after[-1])[0]
+            after.append(step @ start)
+        first = self.first
+        for part in parts:
+            behind = after.pop()
+            found = self._part(scores(part), first, behind)
+            yield found
+            reached = found[-1] / behind
+            first = np.log(reached / reached.sum() @ step)
+
+    def _part(self, scores: np.ndarray, first: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        begins = np.zeros(len(scores), dtype=bool)
+        begins[0] = True
+        scores = np.concatenate([scores[:-1], scores[-1:] + np.log(behind)])
+        return _forward_backward(scores, begins, self.pairs, first)[0]
+
     def best_path(self, scores: Sequence[Sequence[float]]) -> list[int]:
         """Most probable labels of one sequence (Viterbi).  Plain numbers are fastest for short ones."""
         if not len(scores):

@@ -27,6 +27,12 @@ from tijara.session import ship_package
 #: Half the number of labelled documents read for training (in expectation).
 SAMPLE = 1500
 SLICE_BYTES = 2 << 20
+#: What a line costs in features, as bytes of text.
+LINE_BYTES = 32
+#: Characters of a very long text whose lines are looked at together.
+PART = 1 << 16
+#: Characters of a text that training reads.
+TRAIN_CHARS = 1 << 16
 GOOD_FROM = 0.7
 
 #: Bytes by kind: capitals, digits, sentence marks, shouting marks, brackets and symbols, spaces.
@@ -68,9 +74,8 @@ def _stutter(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[line[1:]] - total[line[:-1]]
 
 
-def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature rows of all lines, their lengths in bytes, and where each text's lines begin."""
-    data, bounds, firsts = _lines(texts)
+def _looks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Features that a line has by itself."""
     length = np.diff(bounds)
     size = np.maximum(length, 1)
     columns = [np.ones((len(length), 1), np.float32), (length[:, None] > LENGTHS).astype(np.float32)]
@@ -84,21 +89,68 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = shares[-1] * size + 1
     columns.append(((length / words)[:, None] > WORD_LENGTHS).astype(np.float32))
     columns.append(((_stutter(data, bounds) / words)[:, None] > STEPS).astype(np.float32))
+    return np.hstack(columns)
+
+
+def _hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     raw = data.tobytes()
-    hashes = np.fromiter((xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())),
-                         dtype=np.uint64, count=len(length))
+    return np.fromiter((xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())),
+                       dtype=np.uint64, count=len(bounds) - 1)
+
+
+def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature rows of all lines, their lengths in bytes, and where each text's lines begin."""
+    data, bounds, firsts = _lines(texts)
+    length, hashes = np.diff(bounds), _hashes(data, bounds)
     row = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
     _, seen = np.unique(hashes ^ (row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
     again = np.ones((len(length), 1), dtype=np.float32)
     again[seen] = 0
-    columns.append(again * (length[:, None] > 0))
-    own = np.hstack(columns)
+    own = np.hstack([_looks(data, bounds), again * (length[:, None] > 0)])
     before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
     before[firsts[:-1]] = 0
     after[firsts[1:] - 1] = 0
     return np.hstack([own, before, after]), length, firsts
 
 
+def long_text_score(text: str, model: crf.Chain) -> float:
+    """Score of one very long text.  A few bytes are kept per line; features exist for one part at a time."""
+    lines = text.count("\n") + 1
+    # How much good gains over bad by each feature of the line itself, the one before and the one after.
+    gain = (model.weights[:, 1] - model.weights[:, 0]).reshape(3, -1).T
+    lead, weight = np.zeros(lines + 2, dtype=np.float32), np.zeros(lines, dtype=np.float32)
+    hashes, places, start, line = [], [], 0, 0
+
+    def add(at: np.ndarray | slice, gains: np.ndarray, shift: int) -> None:
+        """Lines tell on themselves and on their neighbours; the ends of ``lead`` take what falls outside."""
+        lead[slice(at.start + shift, at.stop + shift) if isinstance(at, slice) else at + shift] += gains
+
+    while start <= len(text):
+        end = text.find("\n", start + PART)
+        end = len(text) if end < 0 else end
+        data, bounds, _ = _lines(pa.array([text[start:end]], pa.large_string()))
+        length = np.diff(bounds)
+        gains = _looks(data, bounds) @ gain[:-1]
+        for i, shift in enumerate((1, 2, 0)):
+            add(slice(line, line + len(length)), gains[:, i], shift)
+        weight[line:line + len(length)] = length + 1
+        filled = np.flatnonzero(length)
+        hashes.append(_hashes(data, bounds)[filled])
+        places.append(filled + line)
+        start, line = end + 1, line + len(length)
+    places = np.concatenate(places)
+    again = np.ones(len(places), dtype=bool)
+    again[np.unique(np.concatenate(hashes), return_index=True)[1]] = False
+    for i, shift in enumerate((1, 2, 0)):
+        add(places[again], gain[-1, i], shift)
+
+    parts = [slice(i, min(i + PART, lines)) for i in range(0, lines, PART)]
+    margins = lead[1:-1]
+    found = model.long_marginals(parts, lambda part: np.stack([np.zeros_like(margins[part]), margins[part]], axis=1))
+    good = sum(float(weight[part].astype(np.float64) @ chances[:, 1]) for part, chances in zip(parts, found))
+    return min(max(good / weight.sum(dtype=np.float64), 0.0), 1.0)
+
+
 def _begins(lines: int, firsts: np.ndarray) -> np.ndarray:
     marks = np.zeros(lines, dtype=bool)
     marks[firsts[:-1]] = True
@@ -108,12 +160,13 @@ def _begins(lines: int, firsts: np.ndarray) -> np.ndarray:
 def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> crf.Chain | None:
     """Learn from the texts and ``quality`` (0 or 1) of a bounded sample; None if there are no labels.
 
-    About ``2 * sample`` labelled ids are chosen by their hash before texts are read.
+    About ``2 * sample`` labelled ids are chosen by their hash before texts are
+    read, and of a text its first ``TRAIN_CHARS`` characters.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
     share = min(1.0, 2 * sample / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).distinct()
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select("doc_id", F.left(F.coalesce("text", F.lit("")), F.lit(TRAIN_CHARS)).alias("text"))
     picked = texts.join(broadcast_if_small(chosen), "doc_id").select("text", "quality").collect()
     if not picked:
         return None
@@ -127,16 +180,21 @@ def with_quality(documents: DataFrame, model: crf.Chain | None, output: str = "q
     """Add the score of ``text``, from 0 (bad) to 1 (good).
 
     A null or empty text is one empty line.  Without a model every score is 0.5.
+    Very long texts are read whole, in parts.  Repeated rows get equal scores.
     """
     ship_package(documents.sparkSession)
 
     @F.arrow_udf("double")
     def rate(texts: pa.Array) -> pa.Array:
         out = []
-        for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES):
+        for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES, LINE_BYTES):
             if model is None:
                 out += [0.5] * len(part)
                 continue
+            text = part["text"][0].as_py() or ""
+            if len(part) == 1 and len(text) + LINE_BYTES * text.count("\n") > SLICE_BYTES:
+                out.append(long_text_score(text, model))
+                continue
             values, length, firsts = line_features(part["text"])
             good = model.marginals(values @ model.weights, _begins(len(length), firsts))[:, 1]
             weight = length + 1.0
