@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tijara.llm import crf
-from tijara.llm.common import text_slices
+from tijara.llm.common import text_slices, whole_row
 from tijara.session import ship_package
 
 #: Different labelled texts to learn from, per language; twice as many for languages with few.
@@ -28,6 +28,10 @@ SAMPLE = 100
 FEATURES = 1 << 17
 GRAMS = 4
 SLICE_BYTES = 4 << 20
+#: Longer texts are labelled in parts of this many characters.
+PART = 1 << 20
+#: Characters of a text that training reads.
+TRAIN_CHARS = 1 << 16
 UNKNOWN = "und"
 
 
@@ -94,6 +98,26 @@ class LanguageModel:
         design = words.design()
         return words, self.chain.marginals(design.kind_scores(self.chain.weights)[design.kinds], words.begins())
 
+    def letters_by_language(self, text: str) -> np.ndarray:
+        """Expected letters of each language in a very long text, of which one part is held at a time.
+
+        Parts end at white space; only a run of characters without any that is
+        longer than a part is cut, into several words.
+        """
+        parts, start = [], 0
+        while start < len(text):
+            end = start + PART
+            if end < len(text):
+                end = max(text.rfind(" ", start, end), text.rfind("\n", start, end)) + 1 or end
+            if not text[start:end].isspace():
+                parts.append((start, end))
+            start = end
+        words = lambda part: Words.of(pa.array([text[slice(*part)].strip()], pa.large_string()))
+        total = np.zeros(len(self.languages))
+        for part, found in zip(parts, self.chain.long_marginals(parts, lambda p: words(p).design().scores(self.chain.weights))):
+            total += words(part).letters().astype(np.float64) @ found
+        return total
+
 
 def _switched(texts: list[str], labels: np.ndarray, rng: np.random.Generator) -> tuple[list[str], list[np.ndarray]]:
     """Whole texts, and as many mixed ones made of runs of words from different texts.
@@ -122,7 +146,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
 
     Copies of a text count once.  Of every language the first ``sample`` texts
     in the order of a hash are read, or twice as many if it has fewer than four
-    times ``sample``, so each language is learned however rare it is.
+    times ``sample``, so each language is learned however rare it is.  Of a
+    text the first ``TRAIN_CHARS`` characters are read.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_key"))
     counts = {r[0]: r[1] for r in known.select("lang", "_key").distinct().groupBy("lang").count().collect()}  # one row per language
@@ -133,7 +158,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     for lang, n in counts.items():
         # Hashes are spread evenly only on average: with this many expected, too few is out of the question.
         share = F.when(F.col("lang") == lang, min(1.0, (2 * size[lang] + 50) / n)).otherwise(share)
-    near = known.where(F.col("_key") / 2.0 ** 64 + 0.5 <= share).groupBy("lang", "_key").agg(F.min("text").alias("text")).collect()
+    near = known.where(F.col("_key") / 2.0 ** 64 + 0.5 <= share).groupBy("lang", "_key").agg(F.min(F.left("text", F.lit(TRAIN_CHARS))).alias("text")).collect()
     picked = []
     for r in sorted(near, key=lambda r: r["_key"]):
         if size[r.lang]:
@@ -150,11 +175,19 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     return LanguageModel(languages, crf.fit(words.design(), np.concatenate(marks), words.begins(), len(languages), rounds=25, rate=0.1))
 
 
+def _held(words: Words, found: np.ndarray) -> np.ndarray:
+    """Expected letters of each language in every text."""
+    weighed = np.concatenate([np.zeros((1, found.shape[1])),
+                              np.cumsum(found * words.letters()[:, None], axis=0, dtype=np.float64)])
+    return weighed[words.bounds[1:]] - weighed[words.bounds[:-1]]
+
+
 def with_language(documents: DataFrame, model: LanguageModel | None, output: str = "language") -> DataFrame:
     """Add a struct of ``lang`` and ``score``, the share of the document's letters in that language.
 
     Only ``text`` is read.  Null texts and texts without a letter are ``und``
-    with score 0, as is everything without a model.
+    with score 0, as is everything without a model.  Very long texts are read
+    whole, in parts.  Repeated rows get equal results.
     """
     ship_package(documents.sparkSession)
 
@@ -167,10 +200,10 @@ def with_language(documents: DataFrame, model: LanguageModel | None, output: str
                 langs += [UNKNOWN] * len(filled)
                 scores += [0.0] * len(filled)
                 continue
-            words, found = model.label(filled)
-            weighed = np.concatenate([np.zeros((1, found.shape[1])),
-                                      np.cumsum(found * words.letters()[:, None], axis=0, dtype=np.float64)])
-            held = weighed[words.bounds[1:]] - weighed[words.bounds[:-1]]
+            if len(filled) == 1 and len(filled[0].as_py()) > PART:
+                held = model.letters_by_language(filled[0].as_py())[None, :]
+            else:
+                held = _held(*model.label(filled))
             total = held.sum(axis=1)
             best = held.argmax(axis=1)
             # Sums of differences leave rounding dust, a letter leaves at least 1.
@@ -219,10 +252,11 @@ def keep_identified(documents: DataFrame, least: float = 0.5, sample: int = SAMP
     """Drop documents without letters and those of which no language holds ``least`` of the letters.
 
     The model learns from the documents' own ``lang`` labels.  Without any label
-    nothing can be told apart, and every document stays.
+    nothing can be told apart, and every document stays.  An empty table stays
+    empty.  Columns may have any names.
     """
     model = train(documents, sample)
     if model is None:
         return documents
-    found = with_language(documents, model, "_language")
-    return found.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= least)).drop("_language")
+    found = with_language(documents.select("text", whole_row(documents).alias("row")), model, "found")
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least)).select("row.*")
