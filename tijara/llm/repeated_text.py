@@ -34,6 +34,8 @@ from tijara.session import ship_package
 RUN = 50
 GRAM = 20
 SLICE_BYTES = 2 << 20
+#: Bytes whose anchors are found at once.
+BLOCK = 1 << 20
 #: Bytes whose transforms are merged at once.
 MERGED = 1 << 19
 NO_ID = np.iinfo(np.int64).max
@@ -60,12 +62,22 @@ class Slice:
         self.run = run
 
     def find_anchors(self) -> None:
-        """Stretches of runs with one anchor: its hash, the first run's start, how many runs, and the document's row."""
-        n, gram, run = len(self.data), GRAM, self.run
-        self.anchor, self.start, self.count, self.row = (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
-        if n < run:
-            return
-        h = self.data.astype(np.uint64) + np.uint64(1)
+        """Stretches of runs with one anchor: its hash, the first run's start, how many runs, and the document's row.
+
+        The bytes are read in blocks that overlap by a run less one byte.
+        """
+        found = [self._block_anchors(a, min(a + BLOCK + self.run - 1, len(self.data)))
+                 for a in range(0, len(self.data) - self.run + 1, BLOCK)]
+        none = (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)
+        anchor, at, start, row, count = (np.concatenate(x) for x in zip(none, *found))
+        # A stretch that goes on in the next block is one stretch.
+        new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
+        self.anchor, self.start, self.row = anchor[new], start[new], row[new]
+        self.count = np.add.reduceat(count, new) if len(new) else count
+
+    def _block_anchors(self, begin: int, end: int) -> tuple[np.ndarray, ...]:
+        gram, run, n = GRAM, self.run, end - begin
+        h = self.data[begin:end].astype(np.uint64) + np.uint64(1)
         parts = {}
         for size in (1, 2, 4, 8):
             parts[size] = h
@@ -84,12 +96,12 @@ class Slice:
             least = np.minimum(least[:len(least) - (width - size)], least[width - size:])
         first = np.arange(len(least))
         at = first + ((least - first.astype(np.uint64)) & mask).astype(np.int64)
-        row = np.repeat(np.arange(len(self.docs)), np.diff(self.bounds))[:len(least)]
-        inside = np.flatnonzero(first + run <= self.bounds[row + 1])
+        before, upto = np.searchsorted(self.bounds, [begin, begin + len(first) - 1], side="right")
+        row = before - 1 + np.cumsum(np.bincount(self.bounds[before:upto] - begin, minlength=len(first)))
+        inside = np.flatnonzero(first + begin + run <= self.bounds[row + 1])
         at, row = at[inside], row[inside]
         new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
-        self.anchor, self.start, self.row = h[at[new]], inside[new], row[new]
-        self.count = np.diff(np.append(new, len(at)))
+        return h[at[new]], at[new] + begin, inside[new] + begin, row[new], np.diff(np.append(new, len(at)))
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """Different anchors in order, the last bit telling whether two documents here have it; and each one's number."""
@@ -158,7 +170,8 @@ def cut_repeats(documents: DataFrame, run: int = RUN, as_text: bool = False) ->
     by what is left of it as text, without characters cut in half.  ``n_bytes``,
     ``n_removed`` and ``n_spans`` tell what was cut.  Null texts are empty, and
     texts under ``run`` bytes stay whole.  Rows with equal ids do not shorten
-    each other; rows without an id come after all others.
+    each other; rows without an id come after all others.  Very long texts are
+    searched whole, in blocks.  An empty table gives an empty result.
     """
     ship_package(documents.sparkSession)
     if run < GRAM:
@@ -248,18 +261,21 @@ def cut_repeats(documents: DataFrame, run: int = RUN, as_text: bool = False) ->
         part = Slice(rows, run)
         place = pc.list_flatten(spans["places"]).to_numpy()
         start = part.bounds[place >> 32] + (place & 0xFFFFFFFF)
-        depth = np.zeros(len(part.data) + 1, dtype=np.int64)
-        np.add.at(depth, start, 1)
-        np.add.at(depth, start + pc.list_flatten(spans["sizes"]).to_numpy(), -1)
-        gone = np.cumsum(depth)[:-1] > 0
-        begins = gone.copy()
-        begins[1:] &= ~gone[:-1]
-        edges = part.bounds[:-1][part.bounds[:-1] < len(gone)]
-        begins[edges] = gone[edges]
-        removed, spans_before = (np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[part.bounds] for x in (gone, begins))
+        row, size = place >> 32, pc.list_flatten(spans["sizes"]).to_numpy()
+        order = np.argsort(start, kind="stable")
+        start, end, row = start[order], (start + size)[order], row[order]
+        # Spans that overlap or touch inside a document are one.
+        reach = np.maximum.accumulate(end) if len(end) else end
+        new = np.flatnonzero((start > np.append(-1, reach[:-1])[:len(start)]) | (np.diff(row, prepend=-1) != 0))
+        start, end, row = start[new], reach[np.append(new[1:], len(reach))[:len(new)] - 1], row[new]
+        removed, spans_before = (np.concatenate([[0], np.cumsum(np.bincount(row, weights=w, minlength=len(part.docs)))]).astype(np.int64)
+                                 for w in (end - start, np.ones(len(row))))
+        edges = np.concatenate([[0], np.stack([start, end], axis=1).ravel(), [len(part.bytes)]]).tolist()
+        held = memoryview(part.bytes)
+        left = b"".join([held[a:b] for a, b in zip(edges[::2], edges[1::2])])
         kept = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(part.docs),
-            [None, pa.py_buffer(part.bounds - removed), pa.py_buffer(part.data[~gone].tobytes())])
+            [None, pa.py_buffer(part.bounds - removed), pa.py_buffer(left)])
         out = {f.name: rows[f.name].take(part.order) for f in carried}
         if as_text:
             out["text"] = pa.array([b.as_py().decode("utf-8", "ignore") for b in kept], pa.string())
