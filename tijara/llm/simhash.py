@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tijara.llm.common import word_runs
+from tijara.llm.common import whole_row, word_runs
 from tijara.llm.components import connected_components
 from tijara.session import materialize, ship_package
 
@@ -88,8 +88,9 @@ def _cells(vector: Column, steps: list[int], radius: int) -> Column:
 def _neighbours(vectors: DataFrame, steps: list[int], radius: int) -> DataFrame:
     """Pairs ``(a, b)`` of different vectors that share a cell; b is the smallest vector of the cell."""
     # The rows are few before they are spread over cells; a fixed number of partitions keeps all cores busy.
+    # Rows grouped by vector count as partitioned by it already, so another expression spreads them.
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = (vectors.repartition(parts, "vector").select(F.col("vector"), F.explode(_cells(F.col("vector"), steps, radius)).alias("cell"))
+    shared = (vectors.repartition(parts, F.xxhash64("vector")).select(F.col("vector"), F.explode(_cells(F.col("vector"), steps, radius)).alias("cell"))
               .groupBy("cell").agg(F.collect_list("vector").alias("vectors")).where(F.size("vectors") > 1))
     pairs = shared.select(F.explode("vectors").alias("a"), F.array_min("vectors").alias("b"))
     return pairs.where("a <> b").distinct()
@@ -139,13 +140,14 @@ def keep_one_per_class(documents: DataFrame, words: int = 3, max_bits: int = 2)
 
     The one with the smallest id stays; rows without an id come last.  Rows are
     recognised by two hashes of id and text, so repeated rows count as one.
+    An empty table stays empty.  Columns may have any names.
     """
-    keys = {"_row": F.xxhash64("doc_id", "text"), "_text": F.xxhash64("text")}
-    marked = with_fingerprint(documents.select("doc_id", "text"), words, "_fp")
+    keys = {"row_key": F.xxhash64("doc_id", "text"), "text_key": F.xxhash64("text")}
+    marked = with_fingerprint(documents.select("doc_id", "text"), words, "fp")
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *[e.alias(k) for k, e in keys.items()])
-    values = materialize(marked.groupBy("_fp").agg(F.min(first).alias("first")).withColumnRenamed("_fp", "fp"))
+    values = materialize(marked.groupBy("fp").agg(F.min(first).alias("first")))
     classes = materialize(fingerprint_classes(values.select("fp"), max_bits))
     kept = (values.join(classes, "fp", "left").groupBy(F.coalesce("root", "fp")).agg(F.min("first").alias("first"))
-            .select("first._row", "first._text"))
-    rows = documents.withColumns(keys).join(kept, [*keys], "left_semi").dropDuplicates([*keys])
-    return rows.drop(*keys)
+            .select("first.row_key", "first.text_key"))
+    rows = documents.select(whole_row(documents).alias("row"), *[e.alias(k) for k, e in keys.items()])
+    return rows.join(kept, [*keys], "left_semi").dropDuplicates([*keys]).select("row.*")
