@@ -21,7 +21,10 @@ MAX_JUMPS = 128
 
 
 def jump_shard(keys: list[Column], shards: int) -> Column:
-    """Shard number from 0 to ``shards - 1``.  Null keys hash like any other value."""
+    """Shard number from 0 to ``shards - 1``.  Null keys hash like any other value.
+
+    At most ``MAX_JUMPS`` jumps are followed, which no key is expected to need.
+    """
     if shards < 1:
         raise ValueError("shards must be at least 1")
 

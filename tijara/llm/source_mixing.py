@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tijara.llm.common import broadcast_if_small
+from tijara.llm.common import broadcast_if_small, whole_row
 from tijara.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,7 +80,7 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     coarse = rows.groupBy(*KEYS, "_coarse").agg(F.sum("_size").alias("_sum"))
     coarse = coarse.withColumn("_upto", F.sum("_sum").over(by_source.orderBy("_coarse")))
     edge = (coarse.join(budgets.select(*KEYS, "_rest"), KEYS)
-            .where(F.col("_upto") > F.col("_rest"))
+            .where((F.col("_rest") > 0) & (F.col("_upto") > F.col("_rest")))
             .groupBy(*KEYS, "_rest")
             .agg(F.min(F.struct("_coarse", (F.col("_upto") - F.col("_sum")).alias("_below"))).alias("_e"))
             .select(*KEYS, "_rest", F.col("_e._coarse").alias("_edge"), F.col("_e._below").alias("_below")))
@@ -130,11 +130,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     """The mixed corpus: every document as often as the mix takes it, with its own columns.
 
     The same rules as in ``mixing_report``.  Documents without words come as
-    often as their hash says, at least as often as the full copies of their source.
+    often as their hash says, at least as often as the full copies of their
+    source and never above ``limit``.  Columns may have any names.
     """
-    keyed = _with_keys(documents)
+    keyed = _with_keys(documents.select("doc_id", "text", "source", whole_row(documents).alias("row")))
     sizes = materialize(keyed.select(*KEYS, "_coarse", "_fine", word_count(F.col("text")).alias("_size")))
     cuts = _plan(sizes, weights, share, limit).drop("source_size", "target")
     mixed = _with_copies(keyed, cuts, "_copies")
     repeated = mixed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[repeated[f"`{c}`"] for c in documents.columns])
+    return repeated.select("row.*")
