@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tijara.operators import forecasting
-from tijara.plans import report_jobs, reports
+from tijara.plans import action_jobs, kpi_jobs, model_jobs, report_jobs, reports, store_jobs
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -68,11 +68,22 @@ def test_limitations_and_report(spark, sf001):
         json.loads(r.detail)
 
 
-def test_digest_one_row_per_store(spark, sf001):
-    d = report_jobs.store_digest(spark, sf001)
-    rows = d.collect()
-    assert len(rows) == len({r.store_id for r in rows})
-    assert all(r.top_products is None or len(r.top_products) <= 5 for r in rows)
+def test_digest_agrees_with_the_single_jobs(spark, tiny):
+    rows = {r.store_id: r for r in report_jobs.store_digest(spark, tiny).collect()}
+    assert set(rows) == {r.store_id for r in kpi_jobs.kpi_dashboard(spark, tiny).collect()} != set()
+    assert all(r.top_products is None or len(r.top_products) <= 5 for r in rows.values())
+
+    def same(found, column, value):
+        by_store = {r.store_id: r[value] for r in found.collect()}
+        assert {s: r[column] for s, r in rows.items() if r[column] is not None} == by_store != {}
+
+    same(store_jobs.churn_summary(spark, tiny), "churn_rate", "churn_rate")
+    same(model_jobs.forecast_sales(spark, tiny).where("horizon = 1"), "next_month_forecast", "forecast")
+    same(model_jobs.revenue_anomalies(spark, tiny).where("is_anomaly").groupBy("store_id").count(), "anomaly_months", "count")
+    sizes = {}
+    for r in action_jobs.segment_summary(spark, tiny).collect():
+        sizes.setdefault(r.store_id, {})[r.segment] = r.customers
+    assert {s: r.segment_sizes for s, r in rows.items() if r.segment_sizes} == sizes != {}
 
 
 def test_a_failing_section_leaves_the_others(spark):

@@ -37,7 +37,11 @@ def purchase_gaps(order_lines: DataFrame) -> DataFrame:
                     _gap(F.col("last"), F.col("first"), F.col("lines")).alias("avg_gap_days")))
 
 
-def _completed_per_customer(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+def completed_per_customer(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Spend, completed lines and their dates per customer: what customer features, segments and churn are made of.
+
+    Those take it as ``per_customer``, so that a report with several of them reads the order lines once.
+    """
     return (priced_lines(order_lines, products).where(is_completed())
             .groupBy("store_id", "customer_id")
             .agg(F.sum("value").alias("spent"),
@@ -47,13 +51,13 @@ def _completed_per_customer(order_lines: DataFrame, products: DataFrame) -> Data
                  F.min("order_date").alias("first")))
 
 
-def customer_features(order_lines: DataFrame, products: DataFrame,
-                      customers: DataFrame) -> DataFrame:
+def customer_features(order_lines: DataFrame, products: DataFrame, customers: DataFrame,
+                      per_customer: DataFrame | None = None) -> DataFrame:
     """Spend, line count, average value and recency per buying customer.
 
     Recency is measured from the store's latest completed order date.
     """
-    per = _completed_per_customer(order_lines, products)
+    per = completed_per_customer(order_lines, products) if per_customer is None else per_customer
     store_last = per.groupBy("store_id").agg(F.max("last").alias("store_last"))
     dims = customer_dims(customers)
     return (per.join(store_last, "store_id")
@@ -65,9 +69,10 @@ def customer_features(order_lines: DataFrame, products: DataFrame,
                     "customer_name", "city"))
 
 
-def churn_scores(order_lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def churn_scores(order_lines: DataFrame, products: DataFrame, customers: DataFrame,
+                 per_customer: DataFrame | None = None) -> DataFrame:
     """Every repeat customer with inactivity, usual gap and a High/Medium/Low risk."""
-    per = _completed_per_customer(order_lines, products).where(F.col("order_count") > 1)
+    per = (completed_per_customer(order_lines, products) if per_customer is None else per_customer).where(F.col("order_count") > 1)
     store_last = order_lines.groupBy("store_id").agg(F.max("order_date").alias("store_last"))
     gap = F.coalesce(_gap(F.col("last"), F.col("first"), F.col("dated")), F.lit(DEFAULT_GAP_DAYS))
     days = F.datediff("store_last", "last")
@@ -88,9 +93,10 @@ def churn_risk(order_lines: DataFrame, products: DataFrame, customers: DataFrame
     return churn_scores(order_lines, products, customers).where(F.col("risk").isin("High", "Medium"))
 
 
-def churn_summary(order_lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def churn_summary(order_lines: DataFrame, products: DataFrame, customers: DataFrame,
+                  per_customer: DataFrame | None = None) -> DataFrame:
     """Repeat and at-risk customer counts per store with the churn rate."""
-    scores = churn_scores(order_lines, products, customers)
+    scores = churn_scores(order_lines, products, customers, per_customer)
     agg = scores.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("repeat_customers"),
         F.count_if(F.col("risk") == "High").alias("high"),

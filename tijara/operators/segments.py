@@ -139,9 +139,10 @@ def kmeans_segments(points: DataFrame) -> DataFrame:
     return _assign(points, centres).select("store_id", "customer_id", "cluster")
 
 
-def customer_segments(order_lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_segments(order_lines: DataFrame, products: DataFrame, customers: DataFrame,
+                      per_customer: DataFrame | None = None) -> DataFrame:
     """Every buying customer of stores with 3+ buyers, with cluster and segment name."""
-    feats = materialize(customer_features(order_lines, products, customers))
+    feats = materialize(customer_features(order_lines, products, customers, per_customer))
     clusters = kmeans_segments(standardised_features(feats))
     labelled = clusters.join(feats, ["store_id", "customer_id"])
     means = labelled.groupBy("store_id", "cluster").agg(

@@ -281,7 +281,10 @@ def store_digest(order_lines: DataFrame, products: DataFrame, customers_df: Data
 
     Lists (leaders, peak hours) are cut to their top entries with
     ranked windows before they are collected, so no list grows with the data.
+    Monthly revenue and the sums per customer are computed once for all parts.
     """
+    months = materialize(forecasting.add_calendar_features(forecasting.monthly_series(order_lines, products)))
+    buyers = materialize(customers.completed_per_customer(order_lines, products))
     dash = kpis.kpi_dashboard(order_lines, products)
     rep = kpis.repeat_purchase_rate(order_lines, customers_df).select("store_id", "repeat_rate")
     best = kpis.best_products(order_lines, products)
@@ -295,12 +298,12 @@ def store_digest(order_lines: DataFrame, products: DataFrame, customers_df: Data
                .select("store_id", F.col("category").alias("top_category")))
     span = order_lines.groupBy("store_id").agg(F.min("order_date").alias("first_date"),
                                                F.max("order_date").alias("last_date"))
-    fc = (forecasting.forecast_sales(order_lines, products).where(F.col("horizon") == 1)
+    fc = (forecasting.forecast_series(months, ["store_id"]).where(F.col("horizon") == 1)
           .select("store_id", F.col("forecast").alias("next_month_forecast"),
                   F.col("reliability").alias("forecast_reliability")))
-    anomalies = (forecasting.revenue_anomalies(order_lines, products).where("is_anomaly")
+    anomalies = (forecasting.anomaly_flags(months).where("is_anomaly")
                  .groupBy("store_id").agg(F.count(F.lit(1)).alias("anomaly_months")))
-    segs = segments.customer_segments(order_lines, products, customers_df)
+    segs = segments.customer_segments(order_lines, products, customers_df, buyers)
     seg_sizes = (segs.groupBy("store_id", "segment").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("store_id").agg(F.map_from_entries(F.collect_list(F.struct("segment", "n")))
                                           .alias("segment_sizes")))
@@ -309,7 +312,7 @@ def store_digest(order_lines: DataFrame, products: DataFrame, customers_df: Data
     dem = demand.groupBy("store_id").agg(
         F.max_by("product_id", strongest).alias("top_demand_product"),
         F.count_if(F.col("trend") == "Declining").alias("declining_products"))
-    churn = customers.churn_summary(order_lines, products, customers_df).select("store_id", "churn_rate", "at_risk")
+    churn = customers.churn_summary(order_lines, products, customers_df, buyers).select("store_id", "churn_rate", "at_risk")
     rules = baskets.association_rules(order_lines)
     wr = Window.partitionBy("store_id").orderBy(F.desc("lift"), F.desc("confidence"), "antecedent", "consequent")
     top_rule = (rules.withColumn("r", F.row_number().over(wr)).where(F.col("r") == 1)
