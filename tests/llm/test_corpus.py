@@ -276,3 +276,12 @@ def test_language_sample_counts_copies_once(spark, monkeypatch):
     model = language_id.train(spark.createDataFrame(rows, "text string, lang string").repartition(4), sample=10)
     assert model.languages == ["de", "en", "fr"]
     assert len(read) == len(set(read)) == 1 + 10 + 7
+
+
+def test_as_many_texts_are_learned_from_however_many_there_are(spark, monkeypatch):
+    """A language with a few more documents is learned by the same rule."""
+    learned, switched = [], language_id._switched
+    monkeypatch.setattr(language_id, "_switched", lambda texts, *rest: learned.append(len(texts)) or switched(texts, *rest))
+    for n in (11, 13):
+        language_id.train(spark.createDataFrame([(f"made up text {i}", "en") for i in range(n)], "text string, lang string"), sample=3)
+    assert learned == [3, 3]

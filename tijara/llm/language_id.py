@@ -23,8 +23,8 @@ from tijara.llm import crf
 from tijara.llm.common import text_slices, whole_row
 from tijara.session import ship_package
 
-#: Different labelled texts to learn from, per language; twice as many for languages with few.
-SAMPLE = 100
+#: Different labelled texts to learn from, per language.
+SAMPLE = 200
 FEATURES = 1 << 17
 GRAMS = 4
 SLICE_BYTES = 4 << 20
@@ -145,15 +145,15 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of a bounded sample; None if no row has both a word and a language.
 
     Copies of a text count once.  Of every language the first ``sample`` texts
-    in the order of a hash are read, or twice as many if it has fewer than four
-    times ``sample``, so each language is learned however rare it is.  Of a
-    text the first ``TRAIN_CHARS`` characters are read.
+    in the order of a hash are read, so each language is learned however rare it
+    is, and by the same rule however many documents there are.  Of a text the
+    first ``TRAIN_CHARS`` characters are read.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_key"))
     counts = {r[0]: r[1] for r in known.select("lang", "_key").distinct().groupBy("lang").count().collect()}  # one row per language
     if not counts:
         return None
-    size = {lang: 2 * sample if n < 4 * sample else sample for lang, n in counts.items()}
+    size = dict.fromkeys(counts, sample)
     share = F.lit(0.0)
     for lang, n in counts.items():
         # Hashes are spread evenly only on average: with this many expected, too few is out of the question.
