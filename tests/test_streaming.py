@@ -80,3 +80,14 @@ def test_a_late_total_reprices_earlier_days(spark):
     again = spark.read.parquet(f"{root}/sums").where("batch = 0").drop("batch", "attempt")
     again.write.parquet(f"{root}/sums/batch=0/attempt=zz")
     assert revenue()["s1", "2025-06-01"] == (2, 6.0)
+
+
+def test_many_uploads_leave_few_files(spark, monkeypatch):
+    """Files grow with the stores, not with uploads times stores."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n in range(6):
+        _batch(spark, 100 * n, 10, dt.datetime(2025, 6, 2 + n)).coalesce(1).write.mode("append").parquet(f"{root}/order_lines.parquet")
+    monkeypatch.setattr(stream_jobs.sinks, "output_root", lambda _: f"{root}/tables")
+    loaded = stream_jobs.incremental_order_load(spark, root)
+    assert loaded.count() == 60 and loaded.select("order_id").distinct().count() == 60
+    assert loaded.select(F.input_file_name()).distinct().count() == 2

@@ -26,7 +26,7 @@ def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
     source = _source(folder, "order_lines")
     base = stream_folder(spark, "incremental_order_load", source)
     target = f"{sinks.output_root(spark)}/{base.rsplit('/', 1)[1]}/order_lines"
-    run_available(order_load.start_order_load(spark, source, target, f"{base}/checkpoint", files_per_trigger=1))
+    run_available(order_load.start_order_load(spark, source, target, f"{base}/checkpoint"))
     return order_load.loaded_orders(spark, target)
 
 
