@@ -160,3 +160,10 @@ def test_accuracy_on_planted_sections(spark):
     questions = spark.createDataFrame(asked, "question_id long, store_id string, question string, expected_category string")
     overall = retrieval.retrieval_accuracy(knowledge, questions).where("scope = 'all'").first()
     assert (overall.questions, overall.correct) == (3, 2)
+
+
+@pytest.mark.parametrize("job", [text_jobs.embed_chunks], ids=lambda j: j.__name__)
+def test_no_table_of_words_is_broadcast(spark, tiny, job):
+    """Words and vectors grow with all text, so no join may send them whole to every executor."""
+    plan = job(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
