@@ -162,7 +162,8 @@ def test_accuracy_on_planted_sections(spark):
     assert (overall.questions, overall.correct) == (3, 2)
 
 
-@pytest.mark.parametrize("job", [text_jobs.embed_chunks, text_jobs.similarity_search, text_jobs.retrieval_context], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [text_jobs.embed_chunks, text_jobs.similarity_search, text_jobs.retrieval_context,
+                                 text_jobs.retrieval_accuracy], ids=lambda j: j.__name__)
 def test_no_table_of_words_is_broadcast(spark, tiny, job):
     """Words and vectors grow with all text, so no join may send them whole to every executor."""
     plan = job(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
