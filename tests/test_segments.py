@@ -88,3 +88,20 @@ def test_churn_without_history(spark):
     assert model.fitted is None
     row = churn_model.predict(bought, model).first()
     assert row.churned and 0 < row.probability < 1
+
+
+def test_settled_stores_are_left_alone(spark, monkeypatch):
+    """Steps go on only for stores whose centres still move."""
+    # Made-up points: store a has three customers, store b many that take long to settle.
+    rows = [("a", i, [float(i)] * 4) for i in range(3)]
+    rows += [("b", i, [i * 37 % 101 / 50, i * 53 % 97 / 50, i * 11 % 89 / 50, i * 71 % 83 / 50]) for i in range(400)]
+    points = spark.createDataFrame(rows, "store_id string, customer_id long, z array<double>")
+    stepped, step = [], segments._round
+
+    def watched(points, centres, few):
+        stepped.append({r.store_id for r in centres.select("store_id").distinct().collect()})
+        return step(points, centres, few)
+
+    monkeypatch.setattr(segments, "_round", watched)
+    assert segments.kmeans_segments(points).count() == 403
+    assert stepped[0] == {"a", "b"} and stepped[-1] == {"b"}
