@@ -144,3 +144,16 @@ def test_packed_pieces_hold_the_tokens(spark):
             assert r.length == 2048 or r.piece == 0
             at += r.length
         assert at == len(ids)
+
+
+def test_anchors_fill_buckets_evenly_and_only_recurring_runs_are_ordered():
+    # Made-up random letters, so that nothing repeats but the passage put in twice.
+    letters = np.random.default_rng(3).integers(97, 123, 200_000).astype(np.uint8)
+    part = repeated_text.Slice(pa.table({"doc_id": [1], "text": [letters.tobytes().decode()]}), 50)
+    part.find_anchors()
+    sizes = np.bincount(repeated_text._bucket(part.distinct()[0], 16), minlength=16)
+    assert sizes.min() > 0.8 * sizes.mean() and sizes.max() < 1.2 * sizes.mean()
+
+    letters[1000:1060] = letters[300:360]
+    begin, end = repeated_text._recurring(letters[:2000], np.array([0, 700, 2000]), 50)
+    assert begin.tolist() == [300, 1000] and end.tolist() == [360, 1060]

@@ -9,9 +9,10 @@ it, the one with the smallest hash.  Equal runs have equal anchors.  The steps:
 2. anchors that occur in one document only are set aside;
 3. the text around the others is sent to the anchor's bucket, once per slice
    and spelling;
-4. in a bucket, equal spellings settle at once, and different ones go through
-   merged Burrows-Wheeler transforms (``merged_bwt``), whose intervals of
-   equal 50-byte prefixes show every repeated run and its first document;
+4. in a bucket, equal spellings settle at once; of different ones, the parts
+   whose runs have the hash of another run go through merged Burrows-Wheeler
+   transforms (``merged_bwt``), whose intervals of equal 50-byte prefixes show
+   every repeated run and its first document;
 5. the slices cut the spans out.
 
 The slices are shuffled once and read three times.  A passage that very many
@@ -34,6 +35,8 @@ from tijara.session import ship_package
 RUN = 50
 GRAM = 20
 SLICE_BYTES = 2 << 20
+#: There are as many buckets as slices up to this number, then one for so many slices.
+BUCKETS, BUCKET_SLICES = 128, 8
 #: Bytes whose anchors are found at once.
 BLOCK = 1 << 20
 #: Bytes whose transforms are merged at once.
@@ -101,7 +104,8 @@ class Slice:
         inside = np.flatnonzero(first + begin + run <= self.bounds[row + 1])
         at, row = at[inside], row[inside]
         new = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
-        return h[at[new]], at[new] + begin, inside[new] + begin, row[new], np.diff(np.append(new, len(at)))
+        # The least of many hashes is a small number; the product spreads anchors evenly over the buckets.
+        return h[at[new]] * np.uint64(0x9E3779B97F4A7C15), at[new] + begin, inside[new] + begin, row[new], np.diff(np.append(new, len(at)))
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """Different anchors in order, the last bit telling whether two documents here have it; and each one's number."""
@@ -125,6 +129,38 @@ def _list_column(values: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def _run_hashes(data: np.ndarray, run: int) -> np.ndarray:
+    """A hash of the ``run`` bytes from every position on, put together from stretches of 1, 2, 4, ... bytes."""
+    count = len(data) - run + 1
+    hashes, done, size = np.zeros(count, dtype=np.uint64), 0, 1
+    h = data.astype(np.uint64) + np.uint64(1)
+    while size <= run:
+        if run & size:
+            hashes = hashes * np.uint64(0xD6E8FEB86659FD93) + h[done:done + count]
+            done += size
+        h = h[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + h[size:]
+        size *= 2
+    return hashes
+
+
+def _recurring(data: np.ndarray, bounds: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of the parts of strings in which every run has the hash of another run.
+
+    No other run can be repeated, so only these parts need a suffix order.
+    """
+    sizes = np.diff(bounds) - run + 1
+    at = np.arange(sizes.sum()) + np.repeat(bounds[:-1] - np.cumsum(sizes) + sizes, sizes)
+    hashes = _run_hashes(data, run)[at]
+    ordered = np.sort(hashes)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return at[:0], at[:0]
+    at = at[twice[np.searchsorted(twice, hashes).clip(max=len(twice) - 1)] == hashes]
+    # Runs of two strings are never neighbours: a string's last ones are too short.
+    new = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    return at[new], at[np.append(new[1:], len(at)) - 1] + run
+
+
 def _repeats(texts: pa.Array, tags: np.ndarray, docs: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entries, and the spans in them (start and size), that repeat a smaller document of the bucket."""
     coded = texts.dictionary_encode()
@@ -148,7 +184,13 @@ def _repeats(texts: pa.Array, tags: np.ndarray, docs: np.ndarray, run: int) -> t
         chosen = spelled.take(pa.array(part)).cast(pa.large_binary())
         bounds = np.frombuffer(chosen.buffers()[1], dtype=np.int64)[:len(chosen) + 1]
         data = np.frombuffer(chosen.buffers()[2], dtype=np.uint8)[:bounds[-1]]
-        position, new = equal_prefixes(data, bounds, run)
+        begin, end = _recurring(data, bounds, run)
+        if not len(begin):
+            continue
+        edges = np.append(0, np.cumsum(end - begin))
+        shift = begin - edges[:-1]
+        position, new = equal_prefixes(data[np.arange(edges[-1]) + np.repeat(shift, end - begin)], edges, run)
+        position = position + shift[np.searchsorted(edges, position, side="right") - 1]
         owner = np.searchsorted(bounds, position, side="right") - 1
         own, starts = first[part[owner]], np.flatnonzero(new)
         least = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(new))))
@@ -178,6 +220,8 @@ def cut_repeats(documents: DataFrame, run: int = RUN, as_text: bool = False) ->
         raise ValueError(f"run must be at least {GRAM}")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = total // SLICE_BYTES + 1
+    # Every slice writes to every bucket, so a large corpus has fewer buckets than slices.
+    n_buckets = min(slices, max(BUCKETS, slices // BUCKET_SLICES))
     sliced = (documents.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)))
               .repartition(F.col("_slice")))
     by_slice = sliced.groupBy("_slice")
@@ -186,7 +230,7 @@ def cut_repeats(documents: DataFrame, run: int = RUN, as_text: bool = False) ->
         part = Slice(rows, run)
         part.find_anchors()
         hashes, _ = part.distinct()
-        buckets, starts = np.unique(_bucket(hashes, slices), return_index=True)
+        buckets, starts = np.unique(_bucket(hashes, n_buckets), return_index=True)
         ends = np.append(starts[1:], len(hashes))
         return pa.table({"bucket": buckets, "slice": np.full(len(buckets), key[0].as_py()),
                          "anchors": pa.array([hashes[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
@@ -208,7 +252,7 @@ def cut_repeats(documents: DataFrame, run: int = RUN, as_text: bool = False) ->
         part.find_anchors()
         hashes, number = part.distinct()
         shared = np.zeros(len(hashes), dtype=bool)
-        bucket = _bucket(hashes, slices)
+        bucket = _bucket(hashes, n_buckets)
         for b, f in zip(flags["bucket"].to_pylist(), flags["flags"]):
             low, high = np.searchsorted(bucket, [b, b + 1])
             shared[low:high] = np.unpackbits(np.frombuffer(f.as_py(), np.uint8), count=high - low).astype(bool)
@@ -223,8 +267,8 @@ def cut_repeats(documents: DataFrame, run: int = RUN, as_text: bool = False) ->
         repeated = docs > first[code]
         # What repeats a document of this slice is settled; the rest goes to the anchors' buckets.
         sent = np.flatnonzero(~repeated)
-        sent = sent[np.argsort(_bucket(anchor[sent], slices), kind="stable")]
-        buckets, starts = np.unique(_bucket(anchor[sent], slices), return_index=True)
+        sent = sent[np.argsort(_bucket(anchor[sent], n_buckets), kind="stable")]
+        buckets, starts = np.unique(_bucket(anchor[sent], n_buckets), return_index=True)
         settled = np.flatnonzero(repeated)
         take = np.concatenate([sent, settled])
         bounds = np.concatenate([starts, [len(sent), len(take)]])
