@@ -105,3 +105,20 @@ def test_settled_stores_are_left_alone(spark, monkeypatch):
     monkeypatch.setattr(segments, "_round", watched)
     assert segments.kmeans_segments(points).count() == 403
     assert stepped[0] == {"a", "b"} and stepped[-1] == {"b"}
+
+
+def test_one_start_of_many_stays_small(spark, monkeypatch):
+    """Centres too many to send around with all their starts are few again once a start is chosen."""
+    # Made-up points of two stores, so there are two centre rows for every start.
+    rows = [(s, i, [i * 37 % 101 / 50, i * 53 % 97 / 50, i * 11 % 89 / 50, i * 71 % 83 / 50]) for s in "ab" for i in range(400)]
+    points = spark.createDataFrame(rows, "store_id string, customer_id long, z array<double>")
+    sent, step = [], segments._round
+
+    def watched(points, centres, few):
+        sent.append(few)
+        return step(points, centres, few)
+
+    monkeypatch.setattr(segments, "_round", watched)
+    monkeypatch.setattr(segments, "BROADCAST_ROWS", 5)
+    assert segments.kmeans_segments(points).count() == 800
+    assert sent[0] is False and sent[-1] is True
