@@ -105,3 +105,12 @@ def test_a_failing_series_reports_its_error():
     assert whole(pd.DataFrame({"store_id": ["a"], "revenue": ["2.5"]})).to_dict("records") == [{"store_id": "a", "score": 2.5, "error": None}]
     (row,) = whole(pd.DataFrame({"store_id": ["b"], "revenue": ["x"]})).to_dict("records")
     assert row["store_id"] == "b" and row["error"].startswith("ValueError")
+
+
+def test_period_report_mines_baskets_once(spark, tiny, monkeypatch):
+    mined, mine, build = [], reports.baskets.association_rules, reports.independent_sections
+    monkeypatch.setattr(reports.baskets, "association_rules", lambda lines: mined.append(1) or mine(lines))
+    monkeypatch.setattr(reports, "independent_sections",
+                        lambda stores, parts: build(stores, {"basket_rules": parts["basket_rules"]}))
+    assert "limitations" in {r.section for r in report_jobs.period_report(spark, tiny).collect()}
+    assert len(mined) == 1
