@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from tijara.operators import forecasting
+from tijara.functions import pricing
+from tijara.operators import customers, forecasting, kpis
 from tijara.plans import action_jobs, kpi_jobs, model_jobs, report_jobs, reports, store_jobs
+from tijara.sources.tables import SCHEMAS
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -86,6 +89,50 @@ def test_digest_agrees_with_the_single_jobs(spark, tiny):
     assert {s: r.segment_sizes for s, r in rows.items() if r.segment_sizes} == sizes != {}
 
 
+def shop_tables(spark):
+    """Made-up order lines, products and customers of ten stores; odd stores have no totals, and some lines no date."""
+    lines = [(100 * s + i, f"s{s}", i % 4, i % 5, 1.5 + i % 3, None if i == 7 else dt.date(2025, 1 + i % 8, 1 + i), "10:30",
+              40 + i if s % 3 else None, "cancelled" if i % 6 == 5 else "completed", Decimal(10 + i * s) if s % 2 == 0 and i != 3 else None)
+             for s in range(10) for i in range(24)]
+    products = [(p, f"s{s}", f"p{p}", "even" if p % 2 == 0 else None, Decimal(2), Decimal(3 + p), 9) for s in range(10) for p in range(4)]
+    people = [(c, f"s{s}", f"c{c}", "Riyadh", None, None) for s in range(1, 11) for c in range(3)]
+    return (spark.createDataFrame([(*row, None) for row in lines], SCHEMAS["order_lines"]),
+            spark.createDataFrame(products, SCHEMAS["products"]), spark.createDataFrame(people, SCHEMAS["customers"]))
+
+
+def test_digest_fits_stores_in_several_tasks(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    tasks, forecast = set(), forecasting.forecast_series
+
+    def seen(features, keys):
+        tasks.update(r.task for r in forecast(features, keys).select(F.spark_partition_id().alias("task")).collect())
+        raise Seen
+
+    monkeypatch.setattr(reports.forecasting, "forecast_series", seen)
+    with pytest.raises(Seen):
+        reports.store_digest(*shop_tables(spark))
+    assert len(tasks) > 1
+
+
+def test_known_sums_give_the_same_results(spark):
+    lines, products, people = shop_tables(spark)
+    sold, daily = pricing.monthly_product_sales(lines), kpis.daily_store_activity(lines)
+    buyers = customers.completed_per_customer(lines, products)
+
+    def same(found, expected):
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
+
+    same(kpis.kpi_dashboard(lines, products, sold=sold, daily=daily), kpis.kpi_dashboard(lines, products))
+    same(kpis.best_products(lines, products, sold=sold), kpis.best_products(lines, products))
+    same(kpis.revenue_by_category(lines, products, sold=sold), kpis.revenue_by_category(lines, products))
+    same(kpis.repeat_purchase_rate(daily, people, per_customer=buyers), kpis.repeat_purchase_rate(lines, people))
+    same(customers.churn_summary(daily, products, people, buyers), customers.churn_summary(lines, products, people))
+    same(forecasting.monthly_series(lines, products, sold=sold), forecasting.monthly_series(lines, products))
+    same(forecasting.product_demand_forecast(lines, products, sold=sold), forecasting.product_demand_forecast(lines, products))
+
+
 def test_a_failing_section_leaves_the_others(spark):
     # Made-up stores, one section that works and one that fails while it runs.
     stores = spark.createDataFrame([("a",), ("b",)], "store_id string")
